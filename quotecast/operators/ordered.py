@@ -40,7 +40,12 @@ def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], chun
     bases = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     ranked = with_chunk.withColumn(
         "_r", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order)))
-    joined = ranked.join(bases, on=[*keys, "_chunk"], how="inner")
+    renamed = bases.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_chunk", "_base")
+    cond = ranked["_chunk"] == renamed["_chunk"]
+    for i, k in enumerate(keys):
+        cond = cond & ranked[k].eqNullSafe(renamed[f"_key{i}"])
+    joined = ranked.join(renamed, cond, "inner").drop(renamed["_chunk"])
+    joined = joined.drop(*[f"_key{i}" for i in range(len(keys))])
     return joined.withColumn(name, (F.col("_base") + F.col("_r")).cast("bigint")).drop("_chunk", "_r", "_base")
 
 
