@@ -161,7 +161,7 @@ def hourly_post_activity(scored_posts: DataFrame) -> DataFrame:
                  F.avg("compound").alias("avg_compound")))
 
 
-def approx_hourly_authors(posts: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
+def approx_hourly_authors(posts: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct authors per hour, exact for small hours.
 
     A HyperLogLog++ sketch per hour (mergeable, map-side) estimates every hour;
