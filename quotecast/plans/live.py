@@ -95,3 +95,11 @@ def live_trade_signal(spark: SparkSession, folder: str) -> DataFrame:
 def latest_signals(spark: SparkSession, folder: str) -> DataFrame:
     """The newest minute's signal."""
     return live_posts.latest_signal(live_trade_signal(spark, folder))
+
+
+def microbatch_literal_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """The original live signal rule: one frame of the five earliest buckets per micro-batch."""
+    use_utc(spark)
+    job = live_posts.MicrobatchLiteralSignal(spark, folder)
+    job.run()
+    return job.signals()

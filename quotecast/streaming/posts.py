@@ -180,3 +180,61 @@ class LiveSignal:
 def latest_signal(signal_rows: DataFrame) -> DataFrame:
     """The signal of the newest minute (no row when there is none)."""
     return signal_rows.orderBy(F.desc("window_end")).limit(1)
+
+
+def earliest_frame_features(buckets: DataFrame) -> DataFrame:
+    """The 20 inputs from the five earliest buckets, wherever they fall in time.
+
+    The fifth bucket gives the current scores and buckets four to one its lags
+    1 to 4.  No row when fewer than five buckets exist.
+    """
+    ranked = first_buckets(buckets)
+    cols = []
+    for c in SCORE_COLUMNS:
+        cols.append(F.max(F.when(F.col("rank") == FRAME_BUCKETS, F.col(c))).alias(c))
+        for k in range(1, FRAME_BUCKETS):
+            cols.append(F.max(F.when(F.col("rank") == FRAME_BUCKETS - k, F.col(c))).alias(f"{c}_lag_{k}"))
+    agg = ranked.agg(F.count(F.lit(1)).alias("_n"), F.max("window_end").alias("window_end"), *cols)
+    return agg.where(F.col("_n") == FRAME_BUCKETS).select("window_end", *SENTIMENT_INPUTS)
+
+
+class MicrobatchLiteralSignal:
+    """The original per-micro-batch signal rule, kept for parity checks.
+
+    Each micro-batch is bucketed on its own; its five earliest buckets form
+    one frame, whatever minute they belong to; the rest of the batch is not
+    used.  One signal per batch that has five buckets, keyed by batch id.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, model=None):
+        self.spark = spark
+        self.folder = folder
+        self.root = stream_root(spark, "literal_signal", folder)
+        self.signals_path = f"{self.root}/signals"
+        self._model = model
+
+    @property
+    def model(self):
+        if self._model is None:
+            self._model = load_direction_model(self.spark, self.folder)
+        return self._model
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        feats = earliest_frame_features(merge_buckets(partial_buckets(batch)))
+        write_batch(signals(self.model, feats), self.signals_path, batch_id)
+
+    def run(self, trigger: str | None = None):
+        scored_post_stream(self.spark, self.folder, trigger)
+        _ = self.model
+        src = self.spark.readStream.schema(SCORED_SCHEMA).parquet(scored_table_path(self.spark, self.folder))
+        writer = src.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
+        q = _trigger(writer, trigger).start()
+        if trigger is None:
+            run_available(q)
+        return q
+
+    def signals(self) -> DataFrame:
+        stored = read_batches(self.spark, self.signals_path)
+        if stored is None:
+            return empty(self.spark, "batch_id bigint, " + SIGNAL_SCHEMA)
+        return stored.select("batch_id", "window_end", "prediction", "p_buy", "p_sell", "signal")

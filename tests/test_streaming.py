@@ -98,3 +98,14 @@ def test_signal_stream_equals_batch_buckets(spark, sf001, monkeypatch):
     feats = live_posts.bucket_features(want)
     assert signals.count() == feats.count()
     assert signals.select("window_end").distinct().count() == signals.count()
+
+
+def test_literal_signal_uses_five_earliest_buckets(spark, sf001):
+    from quotecast.plans import live
+    rows = live.microbatch_literal_signal(spark, sf001).collect()
+    scored = spark.read.parquet(live_posts.scored_table_path(spark, sf001))
+    buckets = live_posts.merge_buckets(live_posts.partial_buckets(scored))
+    fifth = buckets.orderBy("window_end").limit(5).agg(F.max("window_end")).first()[0]
+    assert len(rows) == 1
+    assert rows[0].window_end == fifth
+    assert abs(rows[0].p_buy + rows[0].p_sell - 1) < 1e-9
