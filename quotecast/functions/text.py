@@ -59,7 +59,7 @@ def decode_bytes_literal(c) -> Column:
 
 
 def drop_lower_b(c) -> Column:
-    """Delete every lower-case ``b`` (the original cleaner's way of losing the b'' prefix)."""
+    """Delete every lower-case ``b`` (the legacy cleaner's way of losing the b'' prefix)."""
     return F.replace(_col(c), F.lit("b"), F.lit(""))
 
 

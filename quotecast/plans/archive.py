@@ -44,7 +44,7 @@ def clean_post_text_decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_post_text_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive texts cleaned the original way: every lower-case b deleted first."""
+    """Archive texts cleaned the legacy way: every lower-case b deleted first."""
     return read_post_archive(spark, folder).select(
         "line_no", "ts", clean_archive_text("tweet", "drop_b").alias("clean_text"))
 

@@ -98,7 +98,7 @@ def latest_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def microbatch_literal_signal(spark: SparkSession, folder: str) -> DataFrame:
-    """The original live signal rule: one frame of the five earliest buckets per micro-batch."""
+    """The legacy live signal rule: one frame of the five earliest buckets per micro-batch."""
     use_utc(spark)
     job = live_posts.MicrobatchLiteralSignal(spark, folder)
     job.run()

@@ -199,7 +199,7 @@ def earliest_frame_features(buckets: DataFrame) -> DataFrame:
 
 
 class MicrobatchLiteralSignal:
-    """The original per-micro-batch signal rule, kept for parity checks.
+    """The legacy per-micro-batch signal rule, kept for parity checks.
 
     Each micro-batch is bucketed on its own; its five earliest buckets form
     one frame, whatever minute they belong to; the rest of the batch is not

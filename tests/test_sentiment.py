@@ -8,7 +8,7 @@ import pytest
 
 from quotecast.functions import sentiment
 from quotecast.plans import archive, messages
-from tests.reference_impl import score
+from tests.brute_force import score
 
 # A small word list of our own.
 LEXICON = [("good", 2.0), ("great", 3.0), ("gain", 1.5), ("bad", -2.0), ("crash", -3.0), ("fear", -1.5), (":)", 1.3)]

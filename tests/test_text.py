@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from quotecast.functions.text import (bytes_literal, cashtag_symbols, clean_archive_text,
                                       decode_bytes_literal, has_hashtag, mentions_terms, normalise)
-from tests.reference_impl import decode_literal
-from tests.reference_impl import normalise as py_normalise
+from tests.brute_force import decode_literal
+from tests.brute_force import normalise as py_normalise
 
 # Made-up post texts for the test, printed as bytes literals the way the archive stores them.
 TEXTS = [
