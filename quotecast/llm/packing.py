@@ -13,6 +13,7 @@ import base64
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
           "sequence_id bigint, offset bigint")
 
 
+@lru_cache(maxsize=1)  # a worker process loads the vocabulary once, not in every task
 def byte_bpe(folder: str) -> Callable[[str], np.ndarray]:
     """The encoder of the 50k byte-level vocabulary in ``folder``; special tokens in a text are plain text."""
     import tiktoken
