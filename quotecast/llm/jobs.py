@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.llm import (exact_dedup, language_id, line_dedup, mixing, packing, quality, secret_scan, simhash,
-                           warc)
+                           suffix_dedup, warc)
 from quotecast.llm.common import stored
 from quotecast.session import source_tag, work_path
 from quotecast.tables import read_table
@@ -58,6 +58,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = suffix_dedup.without_repeats(docs)
+    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the later copies of passages of three lines or more."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
