@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotecast.llm import language_id, line_dedup, mixing, packing, simhash
-from quotecast.llm.common import stored, whole_row
+from quotecast.llm.common import key_table, stored, whole_row
 from quotecast.session import work_path
 from quotecast.tables import read_table
 
@@ -47,7 +47,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     rows = docs.select(whole_row(docs), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("hash"))
     repeats = Window.partitionBy("own_id", "own_hash").orderBy("own_hash")  # repeated rows are one document
-    return (rows.join(stays, same, "left_semi").withColumn("nth", F.row_number().over(repeats))
+    return (rows.join(key_table(stays), same, "left_semi").withColumn("nth", F.row_number().over(repeats))
             .where("nth = 1").select("doc.*"))
 
 

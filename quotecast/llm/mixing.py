@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotecast.llm.common import stored, whole_row, word_count
+from quotecast.llm.common import key_table, stored, whole_row, word_count
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -97,7 +97,7 @@ def mixing_plan(rows: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     rest = F.col("target") - F.col("repeats") * F.col("source_size")
     cut = thresholds(rows, plan.select("source", rest.alias("budget")))
     cut = cut.select(F.col("source").alias("of"), "threshold")
-    return stored(plan.join(cut, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
+    return key_table(plan.join(cut, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
 
 
 def mix(rows: DataFrame, plan: DataFrame) -> DataFrame:
