@@ -36,7 +36,7 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def key_table(df: DataFrame) -> DataFrame:
+def key_table(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """A stored table of short rows to join texts with: broadcast when its counted size allows."""
     rows = stored(df)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= limit else rows

@@ -33,6 +33,9 @@ LENGTH = 400
 CHUNK_BYTES = 1 << 22
 SHARD_BYTES = 3 << 19
 
+# Anchor strings (one number each) that are broadcast at most.
+BROADCAST_ANCHORS = 2_000_000
+
 _END = 255  # no byte of UTF-8; stands between texts
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(5).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -231,7 +234,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Ranges may overlap.  Rows repeated with id and text are separate occurrences.
     """
     columns = "doc_id bigint, text_hash bigint, start bigint, count bigint, anchor bigint, context bigint"
-    places = stored(docs.select("doc_id", "text_hash", "text").mapInArrow(lambda it: _contexts(it, length), columns))
+    found = docs.select("doc_id", "text_hash", "text").mapInArrow(lambda it: _contexts(it, length), columns)
+    often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    places = stored(found.join(key_table(often, BROADCAST_ANCHORS), "anchor", "left_semi"))
     contexts = stored(places.groupBy("anchor", "context").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "text_hash", "start", "count")).alias("at")))
     several = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
