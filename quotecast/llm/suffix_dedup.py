@@ -30,8 +30,8 @@ from quotecast.llm.common import key_table, stored, text_of, whole_row
 
 LENGTH = 400
 # Bytes of text that are hashed, and of contexts that are sorted, at a time.
-CHUNK_BYTES = 1 << 22
-SHARD_BYTES = 3 << 19
+CHUNK_BYTES = 1 << 20
+SHARD_BYTES = 1 << 20
 
 # Anchor strings (one number each) that are broadcast at most.
 BROADCAST_ANCHORS = 2_000_000
