@@ -36,7 +36,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def key_table(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """A stored table of short rows to join texts with: broadcast when its counted size allows."""
+def key_table(df: DataFrame, limit: int = BROADCAST_ROWS, weight: str | None = None) -> DataFrame:
+    """A stored table of short rows to join texts with: broadcast when its counted size allows.
+
+    ``weight`` names an array column whose elements count, where rows are not all short.
+    """
     rows = stored(df)
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    size = rows.agg(F.sum(F.size(weight))).first()[0] if weight else rows.count()
+    return F.broadcast(rows) if (size or 0) <= limit else rows

@@ -49,7 +49,7 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     later = windows.join(first, "digest").where(F.col("place") > F.col("first"))
     covered = (later.groupBy("place.key").agg(F.collect_set("place.at").alias("starts"))
                .select(F.col("key").alias("of"), "starts"))
-    marked = rows.join(key_table(covered), F.col("key").eqNullSafe(F.col("of")), "left")
+    marked = rows.join(key_table(covered, weight="starts"), F.col("key").eqNullSafe(F.col("of")), "left")
     gone = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + window_lines - 1))))
     left = F.array_except(F.sequence(F.lit(1), F.size("lines")), gone)
     kept = F.array_join(F.transform(left, lambda i: F.element_at("lines", i)), "\n")

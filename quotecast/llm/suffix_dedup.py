@@ -254,7 +254,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.array(out, pa.list_(pa.binary()))
 
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
-    texts = (docs.join(key_table(compared), same).dropDuplicates(["doc_id", "text_hash"])
+    texts = (docs.join(key_table(compared, weight="cuts"), same).dropDuplicates(["doc_id", "text_hash"])
              .select("cuts", cut("text", "cuts").alias("texts"))
              .select(F.explode(F.arrays_zip("cuts", "texts")).alias("c"))
              .select("c.cuts.anchor", "c.cuts.context", "c.cuts.count", "c.cuts.times", F.col("c.texts").alias("text")))
@@ -303,6 +303,6 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                           ["kept", "n_removed", "n_spans"])
 
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
-    joined = rows.join(key_table(spans), same, "left").select("doc", F.octet_length("text").cast("bigint").alias("n_bytes"),
+    joined = rows.join(key_table(spans, weight="spans"), same, "left").select("doc", F.octet_length("text").cast("bigint").alias("n_bytes"),
                                                               cut("text", "spans").alias("c"))
     return joined.select("doc", "c.kept", "n_bytes", "c.n_removed", "c.n_spans")
