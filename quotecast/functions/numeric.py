@@ -10,9 +10,10 @@ NUMBER_REGEX = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def strict_double(c) -> Column:
-    """Text -> double when it is a plain decimal number, else null (never fails)."""
+    """Text -> double when it is a plain decimal number, else null (never fails, never infinite)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(NUMBER_REGEX), c.try_cast("double"))
+    number = F.when(c.rlike(NUMBER_REGEX), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def vwap(volume_base, volume_quote) -> Column:

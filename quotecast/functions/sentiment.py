@@ -1,15 +1,16 @@
-"""Lexicon sentiment scores as native Spark expressions.
+"""Lexicon sentiment scores.
 
 Rule-based valence scoring in the style of Hutto and Gilbert's VADER (ICWSM
 2014), with its published constants.  The word list and the modifier words
-are input tables.  Both are small reference tables; after a size check they
-are turned into literal maps, so a post is scored by array expressions over
-its own tokens: no explode, no join and no shuffle, whatever the post volume.
+are small reference tables: they are read once and travel with the scoring
+function, which runs over Arrow batches and looks every token up by hash, so
+the time per post does not depend on the length of the lists.
 
 Scoring a text:
 
 * tokens are the text split on white space; each is lower-cased and looked up
-  whole, else with leading and trailing non-alphanumerics removed; a token
+  whole, else without its leading and trailing characters that are neither
+  letters nor digits of any script; a token
   that is not found and is empty after removal is ignored;
 * a found token starts at its valence ``v`` (others at 0); it gains
   ``CAPS_BOOST`` in magnitude when written in capitals inside text that has a
@@ -25,7 +26,12 @@ Scoring a text:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Published VADER constants.
@@ -41,146 +47,83 @@ ALPHA = 15.0
 
 SCORE_COLUMNS = ("negative", "neutral", "positive", "compound")
 
-# Largest word list turned into a literal map; beyond it, see score_by_join.
-MAX_MAP_ENTRIES = 50_000
 
-_EDGE_REGEX = r"^[^a-z0-9]+|[^a-z0-9]+$"
+def _bare(token: str) -> str:
+    """A token without leading and trailing characters that are neither letters nor digits."""
+    a, b = 0, len(token)
+    while a < b and not token[a].isalnum():
+        a += 1
+    while b > a and not token[b - 1].isalnum():
+        b -= 1
+    return token[a:b]
 
 
+@dataclass(frozen=True)
 class WordMaps:
-    """The word list and modifier words as one literal map: word -> (valence, kind)."""
-
-    def __init__(self, valences: dict[str, float], kinds: dict[str, str]):
-        self.valences = valences
-        self.kinds = kinds
-        self.word_map = _literal_map(valences, kinds)
-
-
-def _literal_map(valences: dict, kinds: dict) -> Column:
-    """A map literal; ``create_map`` over literals is folded to one constant by the optimizer."""
-    entry_type = "struct<v:double,kind:string>"
-    words = list(dict.fromkeys([*valences, *kinds]))
-    if not words:
-        return F.create_map().cast(f"map<string,{entry_type}>")
-    pairs = []
-    for w in words:
-        v = valences.get(w)
-        k = kinds.get(w)
-        pairs.extend([F.lit(w), F.struct(F.lit(v).cast("double").alias("v"), F.lit(k).cast("string").alias("kind"))])
-    return F.create_map(*pairs)
-
-
-def load_word_maps(lexicon: DataFrame, modifiers: DataFrame,
-                   max_entries: int = MAX_MAP_ENTRIES) -> WordMaps:
-    """Read the two reference tables into maps after checking their size."""
-    lex_rows = lexicon.select("token", "valence").where(F.col("token").isNotNull()).limit(max_entries + 1).collect()
-    mod_rows = modifiers.select("word", "kind").where(F.col("word").isNotNull()).limit(max_entries + 1).collect()
-    if len(lex_rows) > max_entries or len(mod_rows) > max_entries:
-        raise OversizedWordList(len(lex_rows), len(mod_rows))
-    valences: dict[str, float] = {}
-    for r in lex_rows:
-        valences.setdefault(r["token"], r["valence"])
-    kinds: dict[str, str] = {}
-    for r in mod_rows:
-        kinds.setdefault(r["word"], r["kind"])
-    return WordMaps(valences, kinds)
-
-
-class OversizedWordList(ValueError):
-    def __init__(self, n_lex: int, n_mod: int):
-        super().__init__(f"word lists too large for literal maps ({n_lex}, {n_mod} rows)")
-
-
-def split_tokens(text) -> Column:
-    """White-space tokens of a text (empty pieces removed)."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda t: t != "")
-
-
-def bare_word(tok: Column) -> Column:
-    """A token lower-cased with leading and trailing non-alphanumerics removed."""
-    return F.regexp_replace(F.lower(tok), _EDGE_REGEX, "")
-
-
-def looked_up_tokens(text, maps: WordMaps) -> Column:
-    """array<struct<tok, v0, kind>> of the tokens that count, in text order."""
-    def one(t):
-        low = F.lower(t)
-        bare = bare_word(t)
-        whole = F.try_element_at(maps.word_map, low)
-        stripped = F.when(bare != low, F.try_element_at(maps.word_map, bare))
-        v0 = F.coalesce(whole["v"], stripped["v"])
-        kind = F.coalesce(whole["kind"], stripped["kind"])
-        return F.struct(t.alias("tok"), v0.alias("v0"), kind.alias("kind"), bare.alias("bare"))
-
-    toks = F.transform(split_tokens(text), one)
-    kept = F.filter(toks, lambda x: x["v0"].isNotNull() | (x["bare"] != ""))
-    return F.transform(kept, lambda x: F.struct(x["tok"].alias("tok"), x["v0"].alias("v0"), x["kind"].alias("kind")))
-
-
-def scores_from_tokens(tokens: Column, text) -> Column:
-    """struct<negative, neutral, positive, compound> from looked-up tokens.
-
-    ``tokens`` is array<struct<tok string, v0 double, kind string>> in text
-    order; ``text`` supplies the capitals context and the '!' count.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    text = F.coalesce(text, F.lit(""))
-    has_lower = text.rlike(r"\p{Ll}")
-    contrast_at = F.array_position(F.transform(tokens, lambda x: x["kind"]), "contrast")
-    bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_EXCLAMATIONS))
-
-    def is_negator(k):
-        return F.coalesce(k == "negator", F.lit(False))
-
-    def merge(acc, x):
-        i = acc["i"] + 1
-        contrast_at = acc["c"]
-        v0 = x["v0"]
-        sign = F.signum(v0)
-        caps = (F.upper(x["tok"]) == x["tok"]) & (F.lower(x["tok"]) != x["tok"]) & acc["hl"]
-        v = v0 + F.when(caps, sign * CAPS_BOOST).otherwise(0.0)
-        v = v + sign * (F.when(acc["k1"] == "booster", MODIFIER_STEP)
-                        .when(acc["k1"] == "dampener", -MODIFIER_STEP).otherwise(0.0))
-        negated = is_negator(acc["k1"]) | is_negator(acc["k2"]) | is_negator(acc["k3"])
-        v = v * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
-        v = v * (F.when(contrast_at == 0, 1.0).when(i < contrast_at, BEFORE_CONTRAST)
-                 .when(i > contrast_at, AFTER_CONTRAST).otherwise(1.0))
-        v = F.when(v0.isNull(), F.lit(0.0)).otherwise(v)
-        return F.struct(
-            i.alias("i"),
-            x["kind"].alias("k1"), acc["k1"].alias("k2"), acc["k2"].alias("k3"),
-            (acc["s"] + v).alias("s"),
-            (acc["pm"] + F.when(v > 0, v + 1.0).otherwise(0.0)).alias("pm"),
-            (acc["nm"] + F.when(v < 0, 1.0 - v).otherwise(0.0)).alias("nm"),
-            (acc["nc"] + F.when(v == 0, 1.0).otherwise(0.0)).alias("nc"),
-            acc["c"].alias("c"), acc["hl"].alias("hl"),
-        )
-
-    none = F.lit(None).cast("string")
-    zero = F.lit(0.0)
-    # Per-text context lives in the initial state, so it is evaluated once per
-    # text rather than once per token.
-    init = F.struct(F.lit(0).alias("i"), none.alias("k1"), none.alias("k2"), none.alias("k3"),
-                    zero.alias("s"), zero.alias("pm"), zero.alias("nm"), zero.alias("nc"),
-                    contrast_at.alias("c"), has_lower.alias("hl"))
-
-    def finish(acc):
-        s = acc["s"]
-        s = F.when(s != 0, s + F.signum(s) * EXCLAMATION_STEP * bangs).otherwise(s)
-        total = acc["pm"] + acc["nm"] + acc["nc"]
-        empty = acc["i"] == 0
-        return F.struct(
-            F.when(empty, 0.0).otherwise(acc["nm"] / total).alias("negative"),
-            F.when(empty, 0.0).otherwise(acc["nc"] / total).alias("neutral"),
-            F.when(empty, 0.0).otherwise(acc["pm"] / total).alias("positive"),
-            F.when(empty, 0.0).otherwise(s / F.sqrt(s * s + ALPHA)).alias("compound"),
-        )
-
-    return F.aggregate(tokens, init, merge, finish)
+    """The word list (word -> valence) and the modifier words (word -> kind)."""
+
+    valences: Mapping[str, float]
+    kinds: Mapping[str, str]
+
+    def _tokens(self, text: str) -> list[tuple[str, float | None, str | None]]:
+        found = []
+        for token in text.split():
+            low = token.lower()
+            valence, kind = self.valences.get(low), self.kinds.get(low)
+            if valence is None or kind is None:
+                bare = _bare(low)
+                if valence is None:
+                    valence = self.valences.get(bare)
+                if kind is None:
+                    kind = self.kinds.get(bare)
+                if not bare and valence is None and kind is None:
+                    continue
+            found.append((token, valence, kind))
+        return found
+
+    def score(self, text: str | None) -> tuple[float, float, float, float]:
+        """Negative, neutral, positive and compound score of a text; all 0 without tokens."""
+        tokens = self._tokens(text or "")
+        if not tokens:
+            return 0.0, 0.0, 0.0, 0.0
+        kinds = [kind for _, _, kind in tokens]
+        contrast = kinds.index("contrast") if "contrast" in kinds else None
+        mixed_case = any(map(str.islower, text))
+        total, up, down, flat = 0.0, 0.0, 0.0, 0
+        for i, (token, valence, _) in enumerate(tokens):
+            if not valence:
+                flat += 1
+                continue
+            gain = CAPS_BOOST if mixed_case and token.isupper() else 0.0
+            gain += {"booster": MODIFIER_STEP, "dampener": -MODIFIER_STEP}.get(kinds[i - 1], 0.0) if i else 0.0
+            v = valence + math.copysign(1.0, valence) * gain
+            if "negator" in kinds[max(0, i - NEGATION_WINDOW):i]:
+                v *= NEGATION_FACTOR
+            if contrast is not None and i != contrast:
+                v *= BEFORE_CONTRAST if i < contrast else AFTER_CONTRAST
+            total += v
+            up += v + 1 if v > 0 else 0.0
+            down += 1 - v if v < 0 else 0.0
+            flat += v == 0
+        if total:
+            total += math.copysign(EXCLAMATION_STEP * min(text.count("!"), MAX_EXCLAMATIONS), total)
+        parts = up + down + flat
+        return down / parts, flat / parts, up / parts, total / math.sqrt(total * total + ALPHA)
+
+
+def load_word_maps(lexicon: DataFrame, modifiers: DataFrame) -> WordMaps:
+    """Read the two reference tables; of a repeated word, the smallest entry counts."""
+    valences = lexicon.where("token IS NOT NULL").groupBy("token").agg(F.min("valence")).collect()
+    kinds = modifiers.where("word IS NOT NULL").groupBy("word").agg(F.min("kind")).collect()
+    return WordMaps(dict(map(tuple, valences)), dict(map(tuple, kinds)))
 
 
 def with_scores(df: DataFrame, text: str, maps: WordMaps) -> DataFrame:
     """Add the four score columns for ``text``; every row is kept."""
-    scored = df.withColumn("_sentiment", scores_from_tokens(looked_up_tokens(F.col(text), maps), F.col(text)))
+    @F.arrow_udf("struct<" + ",".join(f"{c}:double" for c in SCORE_COLUMNS) + ">")
+    def scores(texts: pa.Array) -> pa.Array:
+        columns = list(zip(*map(maps.score, texts.to_pylist()))) or [()] * len(SCORE_COLUMNS)
+        return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in columns], list(SCORE_COLUMNS))
+
+    scored = df.withColumn("_sentiment", scores(F.col(text)))
     return scored.select(*df.columns, *[F.col("_sentiment")[c].alias(c) for c in SCORE_COLUMNS])

@@ -29,8 +29,8 @@ CURRENT_POSITIONS = {"ts": 7, "open": 10, "high": 8, "low": 9, "close": 13,
 MINUTE_BAR_COLUMNS = ("message_id", "symbol", "ts", "open", "high", "low", "close",
                       "volume_base", "volume_quote", "vwap")
 
-# Largest epoch second turned into a time stamp (year 5138); beyond it, null.
-_MAX_EPOCH_SECONDS = 1e11
+# Seconds beyond which a time stamp cannot be stored as microseconds in 64 bits.
+_MAX_EPOCH_SECONDS = 2**63 / 1e6 - 60
 
 
 def _token(tokens: Column, i: int) -> Column:
@@ -105,24 +105,16 @@ def minute_to_hourly(messages: DataFrame) -> DataFrame:
     )
 
 
-QUOTE_BAR = T.StructType([
-    T.StructField("time", T.LongType()),
-    T.StructField("high", T.DoubleType()),
-    T.StructField("low", T.DoubleType()),
-    T.StructField("open", T.DoubleType()),
-    T.StructField("volumefrom", T.DoubleType()),
-    T.StructField("volumeto", T.DoubleType()),
-    T.StructField("close", T.DoubleType()),
-])
-
+_TEXT = T.StringType()
+# Every field is read as text and converted on its own, so that one odd value spoils nothing else.
 QUOTE_BODY = T.StructType([
-    T.StructField("Response", T.StringType()),
+    T.StructField("Response", _TEXT),
     T.StructField("Data", T.StructType([
-        T.StructField("TimeFrom", T.LongType()),
-        T.StructField("TimeTo", T.LongType()),
-        T.StructField("Data", T.ArrayType(QUOTE_BAR)),
+        T.StructField("TimeFrom", _TEXT),
+        T.StructField("TimeTo", _TEXT),
+        T.StructField("Data", T.ArrayType(T.StructType([T.StructField(f, _TEXT) for f in HALF_FIELDS]))),
     ])),
-    T.StructField("_corrupt", T.StringType()),
+    T.StructField("_corrupt", _TEXT),
 ])
 
 
@@ -133,25 +125,30 @@ def parsed_quotes(responses: DataFrame) -> DataFrame:
                         & (F.col("_j.Response") == "Success"))
 
 
+def _whole_seconds(c: Column) -> Column:
+    number = strict_double(c)
+    return F.when(F.abs(number) < _MAX_EPOCH_SECONDS, number.cast("bigint"))
+
+
 def flatten_quotes(responses: DataFrame) -> DataFrame:
     """One typed row per minute bar returned in a successful response."""
     ok = parsed_quotes(responses)
     exploded = ok.select("response_id", "fsym",
                          F.col("_j.Data.TimeFrom").alias("tf"), F.col("_j.Data.TimeTo").alias("tt"),
                          F.posexplode("_j.Data.Data").alias("pos", "bar"))
+    names = {"open": "open", "high": "high", "low": "low", "close": "close",
+             "volumefrom": "volume_from", "volumeto": "volume_to"}
     return exploded.select(
         "response_id", "fsym", F.col("pos").cast("int").alias("pos"),
-        F.timestamp_seconds("tf").alias("time_from"),
-        F.timestamp_seconds("tt").alias("time_to"),
-        F.timestamp_seconds("bar.time").alias("ts"),
-        F.col("bar.open").alias("open"), F.col("bar.high").alias("high"),
-        F.col("bar.low").alias("low"), F.col("bar.close").alias("close"),
-        F.col("bar.volumefrom").alias("volume_from"), F.col("bar.volumeto").alias("volume_to"),
-    )
+        F.timestamp_seconds(_whole_seconds(F.col("tf"))).alias("time_from"),
+        F.timestamp_seconds(_whole_seconds(F.col("tt"))).alias("time_to"),
+        F.timestamp_seconds(_whole_seconds(F.col("bar.time"))).alias("ts"),
+        *[strict_double(F.col(f"bar.{field}")).alias(name) for field, name in names.items()])
 
 
 def _half(bar: Column) -> list[Column]:
-    return [bar[f].cast("string") for f in HALF_FIELDS]
+    """The seven tokens of a returned bar, null where the field is no number."""
+    return [(_whole_seconds(bar[f]) if f == "time" else strict_double(bar[f])).cast("string") for f in HALF_FIELDS]
 
 
 def poller_messages(responses: DataFrame) -> DataFrame:
@@ -160,17 +157,12 @@ def poller_messages(responses: DataFrame) -> DataFrame:
     Elements 0 and 1 of the returned list are taken by position and must both
     carry all seven numeric fields; anything else gives no message.
     """
-    ok = parsed_quotes(responses)
     bars = F.col("_j.Data.Data")
-    b0, b1 = F.get(bars, 0), F.get(bars, 1)
-    complete = F.lit(True)
-    for b in (b0, b1):
-        complete = complete & b.isNotNull()
-        for f in HALF_FIELDS:
-            complete = complete & b[f].isNotNull() & ~F.isnan(b[f].cast("double"))
-    return ok.where(complete).select(
+    tokens = F.array(*_half(F.get(bars, 0)), *_half(F.get(bars, 1)))
+    ok = parsed_quotes(responses).withColumn("_tokens", tokens)
+    return ok.where(~F.exists("_tokens", lambda t: t.isNull())).select(
         "response_id",
         F.concat(F.col("fsym"), F.col("tsym")).alias("symbol"),
         "fetched_at",
-        F.concat_ws(" ", *_half(b0), *_half(b1)).alias("payload"),
+        F.array_join("_tokens", " ").alias("payload"),
     )

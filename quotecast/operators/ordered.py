@@ -80,15 +80,3 @@ def with_row_offsets(df: DataFrame, keys: Sequence[str], seq: str, columns: Sequ
         for k in range(1, leads + 1):
             out = out.withColumn(f"{c}_lead_{k}", F.lead(c, k).over(w))
     return out.where(~F.col("_halo")).drop("_bucket", "_halo")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over the cluster when a scan gives fewer splits than cores.
-
-    Large inputs already arrive in many splits and pass through untouched; a
-    small table stored as one row group would otherwise score its text in one task.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df

@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotecast.functions.text import bytes_literal, cashtag_symbols, has_hashtag, mentions_terms
 from quotecast.functions.timeparse import epoch_millis_to_second
 from quotecast.operators.ordered import with_sequence
 
-POST_JSON_SCHEMA = (
-    "id bigint, text string, timestamp_ms string, lang string, "
-    "user struct<id:bigint>, retweeted_status struct<id:bigint>, "
-    "extended_tweet struct<full_text:string>, `limit` string, `delete` string, _corrupt string"
-)
-
 POST_COLUMNS = ("message_id", "post_id", "author_id", "ts", "lang", "is_retweet", "text", "full_text")
 
 _INTEGER_REGEX = r"^-?[0-9]+\z"
 
 
-def parse_post_messages(messages: DataFrame) -> DataFrame:
-    """Every record with its payload parsed once (``_j``) and the epoch millis (``_ms``)."""
-    j = F.from_json("payload", POST_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = messages.withColumn("_j", j)
-    ms = F.when(F.col("_j.timestamp_ms").rlike(_INTEGER_REGEX), F.col("_j.timestamp_ms").try_cast("bigint"))
-    return parsed.withColumn("_ms", ms)
+def _field(path: str, kind: str = "variant") -> Column:
+    """One field of the parsed payload, null when absent or not convertible."""
+    return F.try_variant_get("_j", f"$.{path}", kind)
 
 
-def _is_post() -> F.Column:
-    return (F.col("payload").isNotNull() & F.col("_j._corrupt").isNull()
-            & F.col("_j.text").isNotNull() & F.col("_ms").isNotNull())
+def parse_post_messages(messages: DataFrame) -> DataFrame:
+    """Every record with its payload parsed once: ``_j`` when it is a JSON object, ``_text`` and ``_ms``.
+
+    ``_text`` is the field text when that is a string, ``_ms`` the integer in
+    timestamp_ms.  Fields are read one by one, so an odd one spoils no other.
+    """
+    parsed = messages.withColumn("_j", F.when(F.col("payload").rlike(r"^\s*\{"), F.try_parse_json("payload")))
+    ms = _field("timestamp_ms", "string")
+    return (parsed.withColumn("_text", F.when(F.schema_of_variant(_field("text")) == "STRING", _field("text", "string")))
+            .withColumn("_ms", F.when(ms.rlike(_INTEGER_REGEX), ms.try_cast("bigint"))))
 
 
 def decode_post_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -40,16 +38,17 @@ def decode_post_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     ``post_rejects``); redelivered records give one row each.  ``keep`` names
     extra raw columns to carry along (for example the payload).
     """
-    parsed = parse_post_messages(messages).where(_is_post())
+    parsed = parse_post_messages(messages).where(F.col("_text").isNotNull() & F.col("_ms").isNotNull())
+    retweeted = _field("retweeted_status")
     return parsed.select(
         "message_id",
-        F.col("_j.id").alias("post_id"),
-        F.col("_j.user.id").alias("author_id"),
+        _field("id", "bigint").alias("post_id"),
+        _field("user.id", "bigint").alias("author_id"),
         epoch_millis_to_second("_ms").alias("ts"),
-        F.col("_j.lang").alias("lang"),
-        F.col("_j.retweeted_status").isNotNull().alias("is_retweet"),
-        F.col("_j.text").alias("text"),
-        F.coalesce(F.col("_j.extended_tweet.full_text"), F.col("_j.text")).alias("full_text"),
+        _field("lang", "string").alias("lang"),
+        (retweeted.isNotNull() & ~F.is_variant_null(retweeted)).alias("is_retweet"),
+        F.col("_text").alias("text"),
+        F.coalesce(_field("extended_tweet.full_text", "string"), F.col("_text")).alias("full_text"),
         *keep,
         F.col("_ms").alias("timestamp_ms"),
     )
@@ -57,9 +56,9 @@ def decode_post_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
 
 def post_rejects(messages: DataFrame) -> DataFrame:
     """Records that are not readable posts, with a reason: unparsed, notice or missing_field."""
-    parsed = parse_post_messages(messages).where(~F.coalesce(_is_post(), F.lit(False)))
-    reason = (F.when(F.col("payload").isNull() | F.col("_j._corrupt").isNotNull(), "unparsed")
-              .when(F.col("_j.limit").isNotNull() | F.col("_j.delete").isNotNull(), "notice")
+    parsed = parse_post_messages(messages).where(F.col("_text").isNull() | F.col("_ms").isNull())
+    reason = (F.when(F.col("_j").isNull(), "unparsed")
+              .when(_field("limit").isNotNull() | _field("delete").isNotNull(), "notice")
               .otherwise("missing_field"))
     return parsed.select("message_id", reason.alias("reason"))
 
@@ -162,7 +161,7 @@ def hourly_post_activity(scored_posts: DataFrame) -> DataFrame:
 
 
 def approx_hourly_authors(posts: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct authors per hour, exact for small hours.
+    """Approximate distinct authors per hour, exact for hours below about ``exact_below`` authors.
 
     A HyperLogLog++ sketch per hour (mergeable, map-side) estimates every hour;
     hours estimated below ``exact_below`` are recounted exactly over just their

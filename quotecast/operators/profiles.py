@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.operators.ordered import with_sequence
@@ -48,46 +48,49 @@ def series(bars: DataFrame, measure: str, keys: Sequence[str] = ("symbol",)) ->
     return numbered.select("line_no", *keys, "ts", measure, "seq")
 
 
-CHART_PROFILES = (
-    ("hourly_close", "hour", "close"),
-    ("hourly_volume", "hour", "volume_base"),
-    ("daily_close", "date", "close"),
-    ("daily_volume", "date", "volume_base"),
-    ("monthly_close", "month", "close"),
-    ("monthly_volume", "month", "volume_base"),
-    ("dayofyear_close", "dayofyear", "close"),
-    ("dayofyear_volume", "dayofyear", "volume_base"),
+# Charts of calendar means: name prefix, and the ordered key and label of an hour's start.
+CHART_GRAINS = (
+    ("hourly", lambda ts: F.hour(ts), lambda ts: F.hour(ts).cast("string")),
+    ("daily", lambda ts: F.unix_date(F.to_date(ts)), lambda ts: F.date_format(ts, "yyyy-MM-dd")),
+    ("monthly", lambda ts: F.month(ts), lambda ts: F.month(ts).cast("string")),
+    ("dayofyear", lambda ts: F.dayofyear(ts), lambda ts: F.dayofyear(ts).cast("string")),
 )
 
 
-def _packed(df: DataFrame, series_name: str, order: str, label, value: str) -> DataFrame:
-    """One row per symbol: labels and values packed in ``order``."""
-    entries = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), label.alias("l"),
-                                                   F.col(value).alias("v"))))
-    return (df.groupBy("symbol").agg(entries.alias("_e"))
-            .select("symbol", F.lit(series_name).alias("series"),
-                    F.transform("_e", lambda e: e["l"]).alias("labels"),
-                    F.transform("_e", lambda e: e["v"]).alias("values")))
+def _packed(points: DataFrame, *order: str) -> DataFrame:
+    """One row per (symbol, series): labels and values packed in ``order``."""
+    entries = F.sort_array(F.collect_list(F.struct(*order, "label", "value")))
+    return (points.groupBy("symbol", "series").agg(entries.alias("_e"))
+            .select("symbol", "series", F.col("_e.label").alias("labels"), F.col("_e.value").alias("values")))
+
+
+def _by_measure(prefix: Column | None, close: Column, volume: Column) -> Column:
+    """Two points of a chart pair, one per measure."""
+    def named(measure: str) -> Column:
+        return F.lit(f"{measure}_series") if prefix is None else F.concat(prefix, F.lit(f"_{measure}"))
+
+    return F.array(F.struct(named("close").alias("series"), close.alias("value")),
+                   F.struct(named("volume").alias("series"), volume.alias("value")))
 
 
 def chart_series(bars: DataFrame) -> DataFrame:
     """Every history chart of every symbol as packed label and value arrays.
 
-    Two raw series (close, base volume) and the eight calendar profiles, all
-    from the one typed bar table; each chart is one row (symbol, series).
-    A chart holds one symbol's history, bounded by the hours it covers.
+    The two raw series (close, base volume) are one pass over the bars.  The
+    eight calendar profiles are another: sums and counts per symbol and hour,
+    from which all of them are added up.  A chart is one row, so it holds a
+    symbol's whole history.
     """
     bars = bars.where(F.col("symbol").isNotNull())
-    parts = []
-    for name, measure in (("close_series", "close"), ("volume_series", "volume_base")):
-        s = series(bars, measure)
-        parts.append(_packed(s, name, "seq", F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), measure))
-    for name, grain, measure in CHART_PROFILES:
-        prof = calendar_mean(bars, grain, measure, ordered=False)
-        key, _ = GRAINS[grain]
-        label = F.date_format(key, "yyyy-MM-dd") if grain == "date" else F.col(key).cast("string")
-        parts.append(_packed(prof, name, key, label, MEASURE_ALIASES[measure]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    raw = bars.select("symbol", "ts", "line_no", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("label"),
+                      F.explode(_by_measure(None, F.col("close"), F.col("volume_base"))).alias("p"))
+    raw = raw.select("symbol", "ts", "line_no", "label", "p.*")
+    hours = bars.groupBy("symbol", F.date_trunc("hour", "ts").alias("ts")).agg(
+        *[f(m).alias(f"{n}_{m}") for m in ("close", "volume_base") for n, f in (("sum", F.sum), ("n", F.count))])
+    keys = F.array(*[F.struct(F.lit(name).alias("grain"), key(F.col("ts")).cast("int").alias("key"), label(F.col("ts")).alias("label"))
+                     for name, key, label in CHART_GRAINS])
+    spread = hours.withColumn("k", F.explode(keys)).groupBy("symbol", "k.grain", "k.key", "k.label")
+    means = spread.agg(*[(F.try_divide(F.sum(f"sum_{m}"), F.sum(f"n_{m}"))).alias(m) for m in ("close", "volume_base")])
+    points = means.select("symbol", "key", "label", F.explode(_by_measure(
+        F.col("grain"), F.col("close"), F.col("volume_base"))).alias("p")).select("symbol", "key", "label", "p.*")
+    return _packed(raw, "ts", "line_no").unionByName(_packed(points, "key"))

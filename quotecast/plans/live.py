@@ -29,7 +29,10 @@ def _forecast(spark: SparkSession, folder: str) -> live_bars.LiveForecast:
 
 def rolling_price_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable minute bar with its two previous bars, as kept by the live job."""
-    return _forecast(spark, folder).features()
+    use_utc(spark)
+    job = live_bars.LiveFeatures(spark, folder)
+    job.run()
+    return job.features()
 
 
 def live_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +72,10 @@ def _signal(spark: SparkSession, folder: str) -> live_posts.LiveSignal:
 
 def sentiment_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Mean live post scores per 12-second window."""
-    return _signal(spark, folder).buckets()
+    use_utc(spark)
+    job = live_posts.LiveBuckets(spark, folder)
+    job.run()
+    return job.buckets()
 
 
 def complete_bucket_frames(spark: SparkSession, folder: str) -> DataFrame:

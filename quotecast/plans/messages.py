@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from quotecast.functions import sentiment
 from quotecast.operators import messages as msg_ops
 from quotecast.operators import posts as post_ops
-from quotecast.operators.ordered import spread
 from quotecast.plans.archive import word_maps
-from quotecast.plans.history import ingest_hourly_bars
-from quotecast.session import use_utc, work_path
+from quotecast.plans.history import hourly_bars
+from quotecast.session import source_tag, use_utc, work_path
 from quotecast.sources.archive import write_archive_csv
-from quotecast.sources.messages import write_messages
+from quotecast.sources.messages import as_messages, publish_messages
 from quotecast.tables import read_table
 
 ARCHIVE_TAG = "bitcoin"
@@ -48,15 +47,22 @@ def flatten_quote_responses(spark: SparkSession, folder: str) -> DataFrame:
     return msg_ops.flatten_quotes(_table(spark, folder, "quote_responses"))
 
 
-def quote_poller_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The bar-pair message of each usable quote response."""
-    return msg_ops.poller_messages(_table(spark, folder, "quote_responses"))
+def quote_poller_messages(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    """Publish the bar-pair message of each usable quote response, keyed by symbol; return what was published.
+
+    ``topic`` is the message table to append to, by default a new one.
+    """
+    rows = msg_ops.poller_messages(_table(spark, folder, "quote_responses"))
+    sent = _published(spark, as_messages(rows, "response_id", "symbol", "fetched_at"), topic)
+    return sent.select(F.col("message_id").alias("response_id"), F.col("msg_key").alias("symbol"),
+                       F.col("msg_time").alias("fetched_at"), "payload")
 
 
-def publish_quote_messages(spark: SparkSession, folder: str, out: str, fmt: str = "parquet",
-                           options: dict | None = None) -> None:
-    """Publish each usable response's payload as one message keyed by symbol."""
-    write_messages(quote_poller_messages(spark, folder), out, key="symbol", fmt=fmt, options=options)
+def _published(spark: SparkSession, messages: DataFrame, topic: str | None) -> DataFrame:
+    """The messages, stored once and appended to ``topic``."""
+    ready = messages.checkpoint()
+    publish_messages(ready, topic or work_path(spark, "topics", uuid.uuid4().hex))
+    return ready
 
 
 def posts(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -74,15 +80,14 @@ def post_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return post_ops.post_rejects(_table(spark, folder, "post_messages"))
 
 
-def post_tracker_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw messages of English posts that mention the tracked terms."""
-    return post_ops.tracked_posts(posts(spark, folder, keep=("payload",))).select("message_id", "post_id", "payload")
+def post_tracker_messages(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    """Republish the raw messages of English posts that mention the tracked terms, keyed by post.
 
-
-def publish_tracked_posts(spark: SparkSession, folder: str, out: str, fmt: str = "parquet",
-                          options: dict | None = None) -> None:
-    """Republish each tracked post's payload unchanged as one message."""
-    write_messages(post_tracker_messages(spark, folder), out, fmt=fmt, options=options)
+    ``topic`` is the message table to append to, by default a new one.
+    """
+    rows = post_ops.tracked_posts(posts(spark, folder, keep=("payload", "msg_time")))
+    sent = _published(spark, as_messages(rows, "message_id", "post_id", "msg_time"), topic)
+    return sent.select("message_id", F.col("msg_key").cast("bigint").alias("post_id"), "payload")
 
 
 def newest_posts_page(spark: SparkSession, folder: str, n: int = PAGE_SIZE,
@@ -102,25 +107,23 @@ def archive_download_rows(spark: SparkSession, folder: str, since_id: int | None
 
 
 def hashtag_archive_download(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
-    """Collect hashtag posts page by page and append them to an archive folder.
+    """Collect hashtag posts page by page and append them to the archive; return the appended rows.
 
-    With no ``archive`` given, a new folder below the work folder is used.
-    Returns the appended rows.
+    With no ``archive`` given, each input folder has one below the work folder.
     """
-    rows = archive_download_rows(spark, folder)
-    target = archive or work_path(spark, "archive", uuid.uuid4().hex)
-    write_archive_csv(rows, target)
+    rows = archive_download_rows(spark, folder).checkpoint()
+    write_archive_csv(rows, archive or work_path(spark, "archive", source_tag(folder)))
     return rows
 
 
 def scored_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Readable posts with the four scores of their top-level text as it arrived."""
-    return sentiment.with_scores(spread(posts(spark, folder)), "text", word_maps(spark, folder))
+    return sentiment.with_scores(posts(spark, folder), "text", word_maps(spark, folder))
 
 
 def daily_symbol_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cashtag sentiment per symbol beside its daily mean close."""
-    return post_ops.daily_symbol_sentiment(scored_posts(spark, folder), ingest_hourly_bars(spark, folder))
+    return post_ops.daily_symbol_sentiment(scored_posts(spark, folder), hourly_bars(spark, folder))
 
 
 def hourly_post_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -59,6 +60,17 @@ def direction_model_path(spark: SparkSession, folder: str) -> str:
     return work_path(spark, "models", "direction", source_tag(folder))
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved at ``path``; any trouble but a missing path is raised."""
+    try:
+        spark.read.text(f"{path}/metadata")
+        return True
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def r_squared_columns(label: str, prediction: str = "prediction") -> list:
     """Aggregates giving n, SSE and SST of ``prediction`` against ``label`` in one pass."""
     return [
@@ -111,13 +123,12 @@ def price_model_training(spark: SparkSession, folder: str) -> DataFrame:
 def load_price_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved price model, trained first when none is saved yet."""
     path = price_model_path(spark, folder)
-    try:
+    if is_saved(spark, path):
         return PipelineModel.load(path)
-    except Exception:
-        model, _ = train_price_model(spark, folder)
-        if model is None:
-            raise
-        return model
+    model, _ = train_price_model(spark, folder)
+    if model is None:
+        raise ValueError("there are no training rows, so no price model can be fitted")
+    return model
 
 
 def price_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,13 +223,12 @@ def direction_model_training(spark: SparkSession, folder: str) -> DataFrame:
 def load_direction_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved direction model, trained first when none is saved yet."""
     path = direction_model_path(spark, folder)
-    try:
+    if is_saved(spark, path):
         return PipelineModel.load(path)
-    except Exception:
-        model, _ = train_direction_model(spark, folder)
-        if model is None:
-            raise
-        return model
+    model, _ = train_direction_model(spark, folder)
+    if model is None:
+        raise ValueError("there are no training rows, so no direction model can be fitted")
+    return model
 
 
 def with_direction_probabilities(scored: DataFrame) -> DataFrame:

@@ -10,11 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
-
-UTC_CONF = {"spark.sql.session.timeZone": "UTC"}
+from pyspark.sql import DataFrame, SparkSession
 
 
 def builder(master: str | None = None, app: str = "quotecast", shuffle_partitions: int | None = None):
@@ -50,26 +48,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder, or make a local one when none is set.
-
-    Only meant for local runs and tests; a cluster names its own shared folder.
-    """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="quotecast-ckpt-")
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below ``<checkpoint root>/quotecast``."""
     return "/".join([checkpoint_root(spark), "quotecast", *parts])
 
 
+def written(spark: SparkSession, rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a job's result table for an input folder and return it as read back.
+
+    Every run writes to a new folder, so earlier results stay readable.
+    """
+    path = work_path(spark, "tables", source_tag(folder), name, uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def source_tag(path: str) -> str:
-    """A short stable tag for an input folder, so state of different inputs never mixes."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    """A short stable tag for an input folder, so state of different inputs never mixes.
+
+    Addresses such as ``s3a://...`` are taken as they are; a local path is made absolute.
+    """
+    place = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]

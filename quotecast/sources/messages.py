@@ -19,15 +19,16 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
-def read_message_stream(spark: SparkSession, folder: str, name: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the message files of a folder (optionally only ``<name>.parquet``)."""
+def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the messages of a stored table, one Parquet file or a folder of them.
+
+    Files that are added to the folder later arrive with the next trigger.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # As a glob, a path may be a file; a plain streaming path must be a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
@@ -50,19 +51,20 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting: s
     )
 
 
-def write_messages(df: DataFrame, path: str, key: str | None = None, value: str = "payload",
-                   fmt: str = "parquet", options: dict | None = None) -> None:
-    """Publish rows as messages: a key and a text value per record.
+def as_messages(rows: DataFrame, message_id: str, key: str | None, msg_time: str, payload: str = "payload") -> DataFrame:
+    """Rows as broker records, in the shape that ``read_message_stream`` reads."""
+    return rows.select(
+        F.col(message_id).cast("bigint").alias("message_id"), F.lit(0).alias("partition_no"),
+        (F.col(key) if key else F.lit(None)).cast("string").alias("msg_key"),
+        F.col(msg_time).cast("timestamp").alias("msg_time"), F.col(payload).cast("string").alias("payload"))
 
-    ``fmt="kafka"`` writes to a topic (options carry the servers and topic);
-    any file format appends to a folder.
-    """
-    cols = [F.col(value).cast("string").alias("value")]
-    if key:
-        cols.insert(0, F.col(key).cast("string").alias("key"))
-    out = df.select(*cols)
-    writer = out.write.options(**(options or {}))
-    if fmt == "kafka":
-        writer.format("kafka").save()
-    else:
-        writer.mode("append").format(fmt).save(path)
+
+def publish_messages(messages: DataFrame, path: str) -> None:
+    """Append broker records to a message table."""
+    messages.write.mode("append").parquet(path)
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Send broker records to a Kafka topic (needs the Spark Kafka connector)."""
+    (messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())

@@ -3,12 +3,13 @@
 ``scored_post_stream`` parses, times and scores each post message once and
 writes the scored-post table through Spark's file sink.
 
-``LiveSignal`` streams that table.  Every micro-batch adds its posts' score
-sums and counts per 12-second window to a partial-sum table (a mergeable
-aggregate: a late post simply adds to its own window), then rebuilds only
-the event-time minutes the batch touched; minutes holding all five buckets
-become the 20 direction-model inputs and are scored by the saved model,
-loaded once.  Readers take the newest signal per minute.
+``LiveBuckets`` streams that table.  Every micro-batch adds its posts' score
+sums and counts per 12-second window to a partial-sum table kept by day (a
+mergeable aggregate: a late post simply adds to its own window).
+``LiveSignal`` then rebuilds only the event-time minutes the batch touched;
+minutes holding all five buckets become the 20 direction-model inputs and are
+scored by the saved model, loaded once.  Readers take the newest signal per
+minute.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from quotecast.operators.posts import decode_post_messages
 from quotecast.plans.archive import word_maps
 from quotecast.plans.models import load_direction_model
 from quotecast.sources.messages import read_message_stream
-from quotecast.streaming.store import empty, newest_per_key, read_batches, run_available, stream_root, write_batch
+from quotecast.streaming.store import newest_per_key, read_batches, run_available, stream_root, write_batch
+from quotecast.tables import table_path
 
 SCORED_SCHEMA = "message_id bigint, ts timestamp, " + ", ".join(f"{c} double" for c in SCORE_COLUMNS)
 BUCKET_SECONDS = 12
@@ -45,7 +47,7 @@ def scored_post_stream(spark: SparkSession, folder: str, trigger: str | None = N
     """
     root = stream_root(spark, "scored_posts", folder)
     maps = word_maps(spark, folder)
-    posts = decode_post_messages(read_message_stream(spark, folder, "post_messages"))
+    posts = decode_post_messages(read_message_stream(spark, table_path(folder, "post_messages")))
     scored = with_scores(posts, "text", maps).select("message_id", "ts", *SCORE_COLUMNS)
     writer = (scored.writeStream.format("parquet")
               .option("checkpointLocation", f"{root}/checkpoint")
@@ -123,41 +125,36 @@ def signals(model, features: DataFrame) -> DataFrame:
         "signal", F.when(F.col("p_buy") >= F.col("p_sell"), "buy").otherwise("sell"))
 
 
-class LiveSignal:
-    """Stateful signal job over the scored-post table of one input folder."""
+class LiveBuckets:
+    """Stateful bucket job over the scored-post table of one input folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, model=None):
+    job = "live_buckets"
+
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.root = stream_root(spark, "live_signal", folder)
+        self.root = stream_root(spark, self.job, folder)
         self.partials_path = f"{self.root}/partials"
-        self.signals_path = f"{self.root}/signals"
-        self._model = model
-
-    @property
-    def model(self):
-        if self._model is None:
-            self._model = load_direction_model(self.spark, self.folder)
-        return self._model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         part = partial_buckets(batch).persist()
         try:
-            write_batch(part, self.partials_path, batch_id)
-            minutes = part.select(F.date_trunc("minute", "window_start").alias("_m")).distinct()
-            stored = read_batches(self.spark, self.partials_path).drop("batch_id")
-            touched = stored.join(minutes, F.date_trunc("minute", stored["window_start"]) == minutes["_m"],
-                                  "left_semi")
-            feats = bucket_features(merge_buckets(touched))
-            write_batch(signals(self.model, feats), self.signals_path, batch_id)
+            write_batch(part, self.partials_path, batch_id, day_of="window_start")
+            self.publish(part, batch_id)
         finally:
             part.unpersist()
 
+    def publish(self, partials: DataFrame, batch_id: int) -> None:
+        """What else a job makes of the windows a batch touched."""
+
     def run(self, trigger: str | None = None):
-        """Score posts into the scored table, then bucket and signal; with no trigger, stop when caught up."""
+        """Score posts into the scored table, then bucket them; with no trigger, stop when caught up.
+
+        With a trigger, both queries keep running and the bucket query is
+        returned; ``spark.streams`` also lists the scoring query and its failure.
+        """
         scored_post_stream(self.spark, self.folder, trigger)
-        _ = self.model
-        src = (self.spark.readStream.schema(SCORED_SCHEMA).parquet(scored_table_path(self.spark, self.folder)))
+        src = self.spark.readStream.schema(SCORED_SCHEMA).parquet(scored_table_path(self.spark, self.folder))
         writer = src.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
         q = _trigger(writer, trigger).start()
         if trigger is None:
@@ -165,15 +162,37 @@ class LiveSignal:
         return q
 
     def buckets(self) -> DataFrame:
-        stored = read_batches(self.spark, self.partials_path)
-        if stored is None:
-            return merge_buckets(empty(self.spark, PARTIAL_SCHEMA))
-        return merge_buckets(stored.drop("batch_id"))
+        return merge_buckets(read_batches(self.spark, self.partials_path, PARTIAL_SCHEMA).drop("batch_id"))
+
+
+class LiveSignal(LiveBuckets):
+    """The bucket job with a buy or sell signal for every complete minute."""
+
+    job = "live_signal"
+
+    def __init__(self, spark: SparkSession, folder: str, model=None):
+        super().__init__(spark, folder)
+        self.signals_path = f"{self.root}/signals"
+        self._model = model
+
+    def features(self, partials: DataFrame) -> DataFrame:
+        """The model inputs of the minutes that a batch's windows lie in, from those days' partial sums."""
+        minute = F.date_trunc("minute", "window_start")
+        minutes = partials.select(minute.alias("minute")).distinct()
+        days = [r[0] for r in minutes.select(F.to_date("minute")).distinct().collect()]
+        stored = read_batches(self.spark, self.partials_path, PARTIAL_SCHEMA, days).withColumn("minute", minute)
+        return bucket_features(merge_buckets(stored.join(minutes, "minute", "left_semi")))
+
+    def publish(self, partials: DataFrame, batch_id: int) -> None:
+        write_batch(signals(self._model, self.features(partials)), self.signals_path, batch_id)
+
+    def run(self, trigger: str | None = None):
+        if self._model is None:
+            self._model = load_direction_model(self.spark, self.folder)
+        return super().run(trigger)
 
     def signals(self) -> DataFrame:
-        stored = read_batches(self.spark, self.signals_path)
-        if stored is None:
-            return empty(self.spark, SIGNAL_SCHEMA)
+        stored = read_batches(self.spark, self.signals_path, SIGNAL_SCHEMA)
         return newest_per_key(stored, ["window_end"]).select("window_end", "prediction", "p_buy", "p_sell", "signal")
 
 
@@ -198,7 +217,7 @@ def earliest_frame_features(buckets: DataFrame) -> DataFrame:
     return agg.where(F.col("_n") == FRAME_BUCKETS).select("window_end", *SENTIMENT_INPUTS)
 
 
-class MicrobatchLiteralSignal:
+class MicrobatchLiteralSignal(LiveSignal):
     """The legacy per-micro-batch signal rule, kept for parity checks.
 
     Each micro-batch is bucketed on its own; its five earliest buckets form
@@ -206,35 +225,11 @@ class MicrobatchLiteralSignal:
     used.  One signal per batch that has five buckets, keyed by batch id.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model=None):
-        self.spark = spark
-        self.folder = folder
-        self.root = stream_root(spark, "literal_signal", folder)
-        self.signals_path = f"{self.root}/signals"
-        self._model = model
-
-    @property
-    def model(self):
-        if self._model is None:
-            self._model = load_direction_model(self.spark, self.folder)
-        return self._model
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        feats = earliest_frame_features(merge_buckets(partial_buckets(batch)))
-        write_batch(signals(self.model, feats), self.signals_path, batch_id)
+    job = "literal_signal"
 
-    def run(self, trigger: str | None = None):
-        scored_post_stream(self.spark, self.folder, trigger)
-        _ = self.model
-        src = self.spark.readStream.schema(SCORED_SCHEMA).parquet(scored_table_path(self.spark, self.folder))
-        writer = src.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
-        q = _trigger(writer, trigger).start()
-        if trigger is None:
-            run_available(q)
-        return q
+    def features(self, partials: DataFrame) -> DataFrame:
+        return earliest_frame_features(merge_buckets(partials))
 
     def signals(self) -> DataFrame:
-        stored = read_batches(self.spark, self.signals_path)
-        if stored is None:
-            return empty(self.spark, "batch_id bigint, " + SIGNAL_SCHEMA)
+        stored = read_batches(self.spark, self.signals_path, SIGNAL_SCHEMA)
         return stored.select("batch_id", "window_end", "prediction", "p_buy", "p_sell", "signal")

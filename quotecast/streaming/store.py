@@ -10,15 +10,16 @@ lags after it) are read as "newest version per key".
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from quotecast.session import source_tag, work_path
 
 # Bump when the meaning of stored stream state changes, so old state is not reused.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def stream_root(spark: SparkSession, job: str, folder: str) -> str:
@@ -26,19 +27,27 @@ def stream_root(spark: SparkSession, job: str, folder: str) -> str:
     return work_path(spark, "streams", STATE_VERSION, job, source_tag(folder))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` (replacing a replayed one)."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+def write_batch(df: DataFrame, path: str, batch_id: int, day_of: str | None = None) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` (replacing a replayed one).
 
+    With ``day_of``, rows are also partitioned by the day of that column, so
+    that later batches can read the days they need and no others.
+    """
+    out, parts = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ["batch_id"]
+    if day_of:
+        out, parts = out.withColumn("day", F.to_date(day_of)), ["day", "batch_id"]
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """All rows written so far, with their ``batch_id``; None when nothing was written."""
+
+def read_batches(spark: SparkSession, path: str, schema: str, days: Sequence[date] | None = None) -> DataFrame:
+    """All rows written so far, or those of some days, with their ``batch_id``; no rows when nothing was written."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        stored = spark.read.schema(f"{schema}, day date, batch_id bigint").parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], f"{schema}, day date, batch_id bigint")
+    return (stored if days is None else stored.where(F.col("day").isin(list(days)))).drop("day")
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,10 +57,6 @@ def newest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, "_r.*")
 
 
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def run_available(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()

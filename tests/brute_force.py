@@ -23,7 +23,7 @@ def score(text: str, valences: dict, kinds: dict):
     toks = []
     for t in text.split():
         low = t.lower()
-        bare = re.sub(r"^[^a-z0-9]+|[^a-z0-9]+$", "", low)
+        bare = re.sub(r"^[\W_]+|[\W_]+$", "", low)
         v = valences.get(low, valences.get(bare))
         k = kinds.get(low, kinds.get(bare))
         if v is None and bare == "":

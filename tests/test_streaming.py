@@ -2,54 +2,43 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
-import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotecast.operators.messages import decode_minute_messages
-from quotecast.plans import models
+from quotecast.plans import live, messages, models
 from quotecast.streaming import bars as live_bars
 from quotecast.streaming import posts as live_posts
 
 
-def _split_folder(src: str, parts: int, dest: str, upto: int) -> None:
-    """Copy the message tables into ``dest`` as ``parts`` files, the first ``upto`` of them."""
-    for name in ("minute_messages", "post_messages"):
-        t = pq.read_table(os.path.join(src, f"{name}.parquet"))
-        n = t.num_rows
-        for i in range(upto):
-            lo, hi = n * i // parts, n * (i + 1) // parts
-            out = os.path.join(dest, f"{name}_{i:03d}")
-            os.makedirs(out, exist_ok=True)
-            pq.write_table(t.slice(lo, hi - lo), os.path.join(out, f"{name}.parquet"))
-    for name in ("hourly_quotes", "post_archive", "lexicon", "modifier_words", "quote_responses"):
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dest, f"{name}.parquet"))
+def _parts(spark, src: str, dest: str, name: str, chosen: list[int], of: int) -> None:
+    """Add parts of a message table to the folder ``dest/<name>.parquet``."""
+    rows = pq.read_table(f"{src}/{name}.parquet")
+    os.makedirs(f"{dest}/{name}.parquet", exist_ok=True)
+    for i in chosen:
+        lo, hi = rows.num_rows * i // of, rows.num_rows * (i + 1) // of
+        pq.write_table(rows.slice(lo, hi - lo), f"{dest}/{name}.parquet/part-{i}.parquet")
 
 
-class _Folder(str):
-    pass
+def _word_lists(src: str, dest: str) -> None:
+    for name in ("lexicon", "modifier_words"):
+        shutil.copyfile(f"{src}/{name}.parquet", f"{dest}/{name}.parquet")
 
 
-def test_forecast_stream_restart_equals_batch(spark, sf001, monkeypatch):
-    work = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+def test_forecast_stream_restart_equals_batch(spark, sf001, tmp_path):
+    work = str(tmp_path)
     model = models.load_price_model(spark, sf001)
-
-    # The stream reads every <name>.parquet below the folder, arriving in parts.
-    def reader(spark_, folder, name=None, max_files_per_trigger=None):
-        from quotecast.sources.messages import MESSAGE_SCHEMA
-        return (spark_.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", f"{name}.parquet").option("maxFilesPerTrigger", "1").parquet(folder))
-
-    monkeypatch.setattr(live_bars, "read_message_stream", reader)
-    _split_folder(sf001, 4, work, 2)
+    _parts(spark, sf001, work, "minute_messages", [2, 0], 4)
     job = live_bars.LiveForecast(spark, work, model=model)
     job.run()
     first = job.features().count()
-    _split_folder(sf001, 4, work, 4)
+    _parts(spark, sf001, work, "minute_messages", [3, 1], 4)  # the last to come fills a gap
     job = live_bars.LiveForecast(spark, work, model=model)
     job.run()
     job.run()
@@ -65,43 +54,75 @@ def test_forecast_stream_restart_equals_batch(spark, sf001, monkeypatch):
     want = want.withColumn("_n", F.row_number().over(w)).where("_n > 2").select(*live_bars.FEATURE_COLUMNS)
     assert 0 < first < want.count()
     assert sorted(feats.collect()) == sorted(want.collect())
+    assert sorted(live.rolling_price_features(spark, sf001).collect()) == sorted(want.collect())
     forecasts = job.forecasts()
-    assert forecasts.count() == want.count()
     batch = model.transform(want).select("symbol", "ts", F.col("prediction").alias("p"))
     joined = forecasts.join(batch, ["symbol", "ts"])
     assert joined.where(F.abs(F.col("prediction") - F.col("p")) > 1e-9).count() == 0
-    assert joined.count() == want.count()
+    assert joined.count() == want.count() == forecasts.count()
 
 
-def test_signal_stream_equals_batch_buckets(spark, sf001, monkeypatch):
-    work = tempfile.mkdtemp(prefix="live-", dir="/tmp")
-    model = models.load_direction_model(spark, sf001)
+def test_a_batch_needs_only_the_days_around_its_bars(spark):
+    days = [dt.date(2019, 11, d) for d in (1, 2, 5, 9, 10, 20)]
+    present = spark.createDataFrame([("A", d) for d in days] + [("B", dt.date(2019, 11, 7))], "symbol string, day date")
+    new = spark.createDataFrame([("A", dt.datetime(2019, 11, 9, 12))], "symbol string, ts timestamp")
+    assert sorted(live_bars.days_needed(new, present)) == days[1:]
 
-    def reader(spark_, folder, name=None, max_files_per_trigger=None):
-        from quotecast.sources.messages import MESSAGE_SCHEMA
-        return (spark_.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", f"{name}.parquet").option("maxFilesPerTrigger", "1").parquet(folder))
 
-    monkeypatch.setattr(live_posts, "read_message_stream", reader)
-    _split_folder(sf001, 3, work, 3)
+def test_signal_stream_equals_batch_buckets(spark, sf001, tmp_path):
+    work = str(tmp_path)
+    model = models.load_direction_model(spark, sf001)
+    _word_lists(sf001, work)
+    _parts(spark, sf001, work, "post_messages", [0, 2], 3)
+    live_posts.LiveSignal(spark, work, model=model).run()
+    _parts(spark, sf001, work, "post_messages", [1], 3)
     job = live_posts.LiveSignal(spark, work, model=model)
     job.run()
     job.run()
     scored = spark.read.parquet(live_posts.scored_table_path(spark, work))
+    assert scored.count() == messages.posts(spark, sf001).count()
     want = live_posts.merge_buckets(live_posts.partial_buckets(scored))
     got = job.buckets()
     assert got.count() == want.count() > 0
-    diff = got.join(want, ["window_start", "window_end"]).where(
-        (F.abs(got["compound"] - want["compound"]) > 1e-9) | (got["n_posts"] != want["n_posts"]))
-    assert diff.count() == 0
+    alone = live.sentiment_buckets(spark, work)  # needs no model and no other table
+    for have in (got, alone):
+        diff = have.join(want, ["window_start", "window_end"]).where(
+            (F.abs(have["compound"] - want["compound"]) > 1e-9) | (have["n_posts"] != want["n_posts"]))
+        assert diff.count() == 0
     signals = job.signals()
     feats = live_posts.bucket_features(want)
     assert signals.count() == feats.count()
     assert signals.select("window_end").distinct().count() == signals.count()
 
 
+def test_live_jobs_outlive_batches_without_usable_messages(spark, sf001, tmp_path):
+    work = str(tmp_path)
+    _word_lists(sf001, work)
+    for name, payload in (("minute_messages", "nan None"), ("post_messages", '{"limit":{"track":1}}')):
+        os.makedirs(f"{work}/{name}.parquet")
+        bad = pq.read_table(f"{sf001}/{name}.parquet").slice(0, 2).to_pylist()  # made unreadable for the test
+        schema = pq.read_schema(f"{sf001}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist([r | {"payload": payload} for r in bad], schema), f"{work}/{name}.parquet/a.parquet")
+    price, direction = models.load_price_model(spark, sf001), models.load_direction_model(spark, sf001)
+    forecast, signal = live_bars.LiveForecast(spark, work, price), live_posts.LiveSignal(spark, work, direction)
+    for job in (forecast, signal):
+        job.run()
+    assert forecast.forecasts().count() == signal.signals().count() == signal.buckets().count() == 0
+    for name in ("minute_messages", "post_messages"):
+        _parts(spark, sf001, work, name, [0], 1)
+    for job in (forecast, signal):
+        job.run()
+    assert forecast.forecasts().count() > 0 and signal.buckets().count() > 0
+
+
+def test_published_quotes_feed_the_live_job(spark, sf001, tmp_path):
+    topic = f"{tmp_path}/minute_messages.parquet"
+    sent = messages.quote_poller_messages(spark, sf001, topic)
+    bars = live.minute_bar_stream(spark, str(tmp_path))
+    assert bars.where("ts IS NOT NULL AND close IS NOT NULL").count() == sent.count() > 0
+
+
 def test_literal_signal_uses_five_earliest_buckets(spark, sf001):
-    from quotecast.plans import live
     rows = live.microbatch_literal_signal(spark, sf001).collect()
     scored = spark.read.parquet(live_posts.scored_table_path(spark, sf001))
     buckets = live_posts.merge_buckets(live_posts.partial_buckets(scored))
