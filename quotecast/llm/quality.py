@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,12 @@ def _many_symbols(f: Facts) -> bool:
 
 
 def _repeated_lines(f: Facts) -> bool:
-    return 10 * f.n_dup_lines > 3 * len(f.worded_lines)
+    return 10 * f.n_dup_lines > 6 * len(f.worded_lines)
+
+
+def _stuttering(f: Facts) -> bool:
+    """More than a fifth of the words repeat the word before them."""
+    return 5 * sum(map(eq, f.words, f.words[1:])) > f.n_words
 
 
 def _few_letters(f: Facts) -> bool:
@@ -113,6 +119,7 @@ RULES = (
     Rule("odd_word_length", _odd_word_length),
     Rule("many_symbols", _many_symbols),
     Rule("repeated_lines", _repeated_lines),
+    Rule("stuttering", _stuttering),
     Rule("few_letters", _few_letters),
     Rule("compressible", _compressible),
 )
