@@ -16,7 +16,7 @@ from quotecast.operators import messages as msg_ops
 from quotecast.operators import posts as post_ops
 from quotecast.plans.archive import word_maps
 from quotecast.plans.history import hourly_bars
-from quotecast.session import source_tag, use_utc, work_path
+from quotecast.session import checkpointed, source_tag, use_utc, work_path
 from quotecast.sources.archive import write_archive_csv
 from quotecast.sources.messages import as_messages, publish_messages
 from quotecast.tables import read_table
@@ -60,7 +60,7 @@ def quote_poller_messages(spark: SparkSession, folder: str, topic: str | None =
 
 def _published(spark: SparkSession, messages: DataFrame, topic: str | None) -> DataFrame:
     """The messages, stored once and appended to ``topic``."""
-    ready = messages.checkpoint()
+    ready = checkpointed(messages)
     publish_messages(ready, topic or work_path(spark, "topics", uuid.uuid4().hex))
     return ready
 
@@ -111,7 +111,7 @@ def hashtag_archive_download(spark: SparkSession, folder: str, archive: str | No
 
     With no ``archive`` given, each input folder has one below the work folder.
     """
-    rows = archive_download_rows(spark, folder).checkpoint()
+    rows = checkpointed(archive_download_rows(spark, folder))
     write_archive_csv(rows, archive or work_path(spark, "archive", source_tag(folder)))
     return rows
 

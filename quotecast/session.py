@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +40,27 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, as set in ``spark.checkpoint.dir``."""
+    """The cluster's checkpoint folder, as set in ``spark.checkpoint.dir``.
+
+    Where it is unset, a session that runs in a single process gets a folder
+    of its own; on a cluster that would be one disk of many, so it is an error.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for models, "
-            "stream checkpoints and result tables")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="quotecast-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written to the checkpoint folder and read from there, so that nothing computes them again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below ``<checkpoint root>/quotecast``."""
     return "/".join([checkpoint_root(spark), "quotecast", *parts])
