@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotecast.session import checkpointed
+
 # A word is a run of anything but ASCII space, tab and line or page breaks.
 WORD_REGEX = r"[^\x20\x09-\x0D]+"
 
@@ -33,7 +35,7 @@ def stored(df: DataFrame) -> DataFrame:
 
     Later reads do not compute them again, and they outlive lost executors.
     """
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def key_table(df: DataFrame, limit: int = BROADCAST_ROWS, weight: str | None = None) -> DataFrame:
