@@ -10,6 +10,7 @@ cut into lengths that are powers of two, so nothing is padded.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -38,13 +39,18 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 
 @lru_cache(maxsize=1)  # a worker process loads the vocabulary once, not in every task
 def byte_bpe(folder: str) -> Callable[[str], np.ndarray]:
-    """The encoder of the 50k byte-level vocabulary in ``folder``; special tokens in a text are plain text."""
+    """The encoder of the 50k byte-level vocabulary in ``folder``.
+
+    The vocabulary's added tokens are single ids wherever a text spells them out.
+    """
     import tiktoken
 
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.asarray(encoding.encode_ordinary(text), "<u4")
+    encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return lambda text: np.asarray(encoding.encode(text, allowed_special="all"), "<u4")
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:

@@ -253,6 +253,17 @@ def test_packed_odd_rows(odd_docs):
     assert packing.pack(odd_docs.limit(0), folder).count() == 0
 
 
+def test_added_tokens_are_single_ids():
+    from os import environ
+
+    from tokenizers import Tokenizer
+
+    folder = environ["TOKENIZER_DIR"]
+    text = "one  <|endoftext|>  two <|endoftext|><|endoftext|>"
+    want = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.byte_bpe(folder)(text).tolist() == want and want.count(max(want)) == 3
+
+
 def test_hilbert_curve_visits_neighbours():
     side = np.arange(8)
     points = np.array([(x, y, z) for x in side for y in side for z in side])
