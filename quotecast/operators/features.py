@@ -43,19 +43,22 @@ def complete_bars(bars: DataFrame) -> DataFrame:
     return with_vwap(full).where(F.col("vwap").isNotNull())
 
 
-def price_feature_rows(bars: DataFrame, depth: int = PRICE_DEPTH, keys=("symbol",)) -> DataFrame:
+def price_feature_rows(bars: DataFrame, depth: int = PRICE_DEPTH, keys=("symbol",), next_ts: bool = False) -> DataFrame:
     """One row per complete bar with ``depth`` earlier bars and a next one.
 
     Ordered per key by (ts, line_no); n complete bars give max(n - depth - 1, 0) rows.
+    With ``next_ts``, the time of the next bar is there too.
     """
     keys = list(keys)
     base = complete_bars(bars).select("line_no", *keys, "ts", *PRICE_MEASURES)
     seq = with_sequence(base, keys, ["ts", "line_no"], F.date_trunc("day", "ts"))
-    lagged = with_row_offsets(seq, keys, "seq", PRICE_MEASURES, lags=depth, leads=1, lead_columns=["close"])
+    lagged = with_row_offsets(seq, keys, "seq", PRICE_MEASURES, lags=depth, leads=1,
+                              lead_columns=["close", "ts"] if next_ts else ["close"])
     lag_cols = [f"{m}_lag_{k}" for m in PRICE_MEASURES for k in range(1, depth + 1)]
     return (lagged.where((F.col("seq") > depth) & F.col("close_lead_1").isNotNull())
             .select("line_no", *keys, "ts", *PRICE_MEASURES, *lag_cols,
-                    F.col("close_lead_1").alias("next_close")))
+                    F.col("close_lead_1").alias("next_close"),
+                    *([F.col("ts_lead_1").alias("next_ts")] if next_ts else [])))
 
 
 def direction_bars(bars: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:

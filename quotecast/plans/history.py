@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotecast.operators import bars as bar_ops
 from quotecast.operators import features, profiles
 from quotecast.session import use_utc, written
-from quotecast.sources.quotes import bar_rejects, typed_bars
+from quotecast.sources.quotes import bar_rejects, read_export_csv, typed_bars
 from quotecast.tables import read_table
 
 SPLIT_SEED = 7
@@ -35,6 +35,14 @@ def ingest_hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
     return written(spark, hourly_bars(spark, folder), folder, "hourly_bars")
 
 
+def import_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Write the typed bars and the rejected records of a folder of export files; return the bars."""
+    use_utc(spark)
+    raw = read_export_csv(spark, path)
+    written(spark, bar_rejects(raw), path, "bar_line_rejects")
+    return written(spark, typed_bars(raw).drop("line_no"), path, "hourly_bars")
+
+
 def _profile(grain: str, measure: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         return profiles.calendar_mean(hourly_bars(spark, folder), grain, measure)

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotecast.plans.models import load_price_model
 from quotecast.session import use_utc
 from quotecast.streaming import bars as live_bars
 from quotecast.streaming import posts as live_posts
+from quotecast.tables import read_table
 
 
 def minute_bar_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +59,12 @@ def forecast_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return live_bars.forecast_errors(job.bars(), job.forecasts())
 
 
+def microbatch_literal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy live forecast rule, with one micro-batch per minute of broker time."""
+    use_utc(spark)
+    return live_bars.literal_forecasts(read_table(spark, folder, "minute_messages"), load_price_model(spark, folder))
+
+
 def scored_post_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Scored posts written by the post message stream."""
     use_utc(spark)

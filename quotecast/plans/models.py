@@ -13,6 +13,7 @@ work folder (``spark.checkpoint.dir``), replacing earlier ones.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.operators.bars import hash_split
-from quotecast.operators.features import PRICE_INPUTS, SENTIMENT_INPUTS
+from quotecast.operators.features import PRICE_INPUTS, SENTIMENT_INPUTS, price_feature_rows
 from quotecast.plans import archive, history
-from quotecast.session import source_tag, work_path
+from quotecast.session import checkpointed, source_tag, work_path
 
 # Forest of the price model.
 PRICE_FOREST = dict(numTrees=20, maxDepth=7, maxBins=32, impurity="variance",
@@ -36,6 +37,8 @@ PRICE_FOREST = dict(numTrees=20, maxDepth=7, maxBins=32, impurity="variance",
 DIRECTION_TREE = dict(maxDepth=7, impurity="gini", maxBins=32)
 
 SPLIT_SEED = 7
+# Equal spans of time that walk-forward tests cut the bars into.
+WALK_FORWARD_SPANS = 5
 # Concurrent forest fits when training one model per symbol.
 PER_SYMBOL_PARALLELISM = 8
 
@@ -137,6 +140,36 @@ def price_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(history.price_feature_rows(spark, folder)).select("line_no", "next_close", "prediction")
 
 
+def price_model_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast errors on later bars than the model learned from, beside those of "the price stays".
+
+    The feature rows' time is cut into equal spans.  Each span but the first is
+    forecast by a forest trained on the rows whose next close was known when
+    the span began.  One row per (fold, symbol) with bars in the span.
+    """
+    schema = ("fold int, symbol string, train_end timestamp, n_train bigint, n_test bigint, "
+              "mae double, naive_mae double")
+    rows = checkpointed(price_feature_rows(history.hourly_bars(spark, folder), next_ts=True))
+    first, last = rows.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+    if first is None:
+        return spark.createDataFrame([], schema)
+    length = last + 3_600_000_000 - first
+    edges = [F.timestamp_micros(F.lit(first + length * i // WALK_FORWARD_SPANS)) for i in range(WALK_FORWARD_SPANS + 1)]
+    folds = []
+    for fold, (start, end) in enumerate(zip(edges[1:-1], edges[2:]), 1):
+        train = rows.where(F.col("next_ts") < start)
+        test = rows.where((F.col("ts") >= start) & (F.col("ts") < end))
+        n_train = train.count()
+        scored = price_pipeline().fit(train).transform(test) if n_train else test.withColumn("prediction", F.lit(None).cast("double"))
+        folds.append(scored.groupBy("symbol").agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.avg(F.abs(F.col("prediction") - F.col("next_close"))).alias("mae"),
+            F.avg(F.abs(F.col("close") - F.col("next_close"))).alias("naive_mae"),
+        ).select(F.lit(fold).alias("fold"), "symbol", start.alias("train_end"), F.lit(n_train).cast("bigint").alias("n_train"),
+                 "n_test", "mae", "naive_mae"))
+    return reduce(DataFrame.unionByName, folds)
+
+
 def per_symbol_price_models(spark: SparkSession, folder: str) -> DataFrame:
     """One forest per symbol, fitted concurrently; hold-out R-squared per symbol.
 

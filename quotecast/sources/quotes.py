@@ -27,11 +27,15 @@ TYPED_BAR_COLUMNS = ("line_no", "symbol", "ts", *MEASURES)
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read export CSV files positionally (no header option: banner and header become rows).
 
-    ``line_no`` is a unique id that increases in file order, so the result
-    has the same shape as a stored export table.
+    Quoted fields may hold commas, doubled quotes and line breaks, so each
+    file is read by one task.  An empty symbol is null.  ``line_no`` is a
+    unique id that increases in file order, so the result has the same shape
+    as a stored export table.
     """
-    raw = spark.read.schema(EXPORT_CSV_SCHEMA).option("mode", "PERMISSIVE").csv(path)
-    return raw.select(F.monotonically_increasing_id().alias("line_no"), "date_text", "symbol", *MEASURES)
+    raw = (spark.read.schema(EXPORT_CSV_SCHEMA).option("mode", "PERMISSIVE")
+           .option("multiLine", "true").option("lineSep", "\n").option("escape", '"').csv(path))
+    return raw.select(F.monotonically_increasing_id().alias("line_no"), "date_text",
+                      F.nullif("symbol", F.lit("")).alias("symbol"), *MEASURES)
 
 
 def typed_bars(raw: DataFrame) -> DataFrame:

@@ -158,3 +158,32 @@ def test_one_price_model_per_symbol(spark):
     counts = models.split_price_rows(spark, folder).groupBy("symbol").pivot("split", ["train", "validation"]).count().na.fill(0).collect()
     assert {s: (r["n_train"], r["n_validation"]) for s, r in got.items()} == {r["symbol"]: (r["train"], r["validation"]) for r in counts}
     assert all(r["r2_next_close"] <= 1 for r in got.values() if r["r2_next_close"] is not None)
+
+
+def test_export_files_with_quotes_and_banners(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "https://example.org/exports\nDate,Symbol,Open,High,Low,Close,Volume BTC,Volume USD\n"
+        '2019-11-14 01-PM,BTCUSD,1,2.5,0.1,2,3,\n2019-11-14 12-AM," B,""T""\nC ",1,2,3,4,5,6\n2019-11-14 13-PM,BTCUSD,1,2,3,4,5,6\n')
+    (tmp_path / "b.csv").write_text("2019-11-14 02-AM,,1,2,3,4,5,1e-3\r\n")
+    got = {r["ts"]: tuple(r)[:1] + tuple(r)[2:] for r in history.import_export_files(spark, str(tmp_path)).collect()}
+    assert got == {hour(13): ("BTCUSD", 1.0, 2.5, 0.1, 2.0, 3.0, None), hour(0): (' B,"T"\nC ', 1.0, 2.0, 3.0, 4.0, 5.0, 6.0),
+                   hour(2): (None, 1.0, 2.0, 3.0, 4.0, 5.0, 0.001)}
+
+
+def test_literal_forecast_waits_for_three_bars(spark, odd):
+    class LastClose:
+        """Stands in for the model: forecasts the sum of the bar's close and its lags."""
+        @staticmethod
+        def transform(rows):
+            return rows.withColumn("prediction", F.expr("close + close_lag_1 + close_lag_2"))
+
+    stored = spark.read.parquet(f"{odd}/minute_messages.parquet")
+    times = {r["message_id"]: r["msg_time"].replace(second=0, microsecond=0) for r in stored.collect()}
+    first = {}
+    for r in sorted(live_bars.usable_bars(messages.decode_minute_messages(stored)).collect()):
+        first.setdefault(times[r["message_id"]], r)
+    kept = sorted(first.items())
+    want = [(kept[i][0], kept[i - 1][1]["ts"], sum(b["close"] for _, b in kept[i - 3:i])) for i in range(3, len(kept))]
+    got = live_bars.literal_forecasts(stored, LastClose).orderBy("batch_time").collect()
+    assert [(r["batch_time"], r["ts"]) for r in got] == [w[:2] for w in want] and got
+    assert [r["prediction"] for r in got] == pytest.approx([w[2] for w in want])

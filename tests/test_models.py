@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import timedelta
+
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from quotecast.operators import features
 from quotecast.operators.features import PRICE_INPUTS, SENTIMENT_INPUTS
 from quotecast.plans import archive, history, models
 
@@ -51,3 +56,21 @@ def test_one_class_training_still_gives_two_probabilities(spark):
     out = models.with_direction_probabilities(fitted.transform(models._with_class(df)))
     r = out.select("p_down", "p_up", "predicted_class").first()
     assert (r.p_down, r.p_up, r.predicted_class) == (1.0, 0.0, 0)
+
+
+def test_walk_forward_learns_only_from_the_past(spark, odd):
+    rows = features.price_feature_rows(history.hourly_bars(spark, odd), next_ts=True).collect()
+    first = min(r["ts"] for r in rows)
+    span = (max(r["ts"] for r in rows) + timedelta(hours=1) - first) / 5
+    want = {}
+    for fold in range(1, 5):
+        start = first + fold * span
+        n_train = sum(r["next_ts"] < start for r in rows)
+        errors = defaultdict(list)
+        for r in rows:
+            if start <= r["ts"] < start + span:
+                errors[r["symbol"]].append(abs(r["close"] - r["next_close"]))
+        want |= {(fold, s): (start, n_train, len(e), pytest.approx(sum(e) / len(e))) for s, e in errors.items()}
+    got = models.price_model_walk_forward(spark, odd).collect()
+    assert {(r["fold"], r["symbol"]): (r["train_end"], r["n_train"], r["n_test"], r["naive_mae"]) for r in got} == want
+    assert len(got) == len(want) > 0 and all(r["mae"] >= 0 for r in got if r["n_train"])
