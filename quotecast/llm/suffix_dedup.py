@@ -9,17 +9,20 @@ strings always meet in one:
 2. The windows of one anchor form a context.  A context that occurs twice is
    repeated as a whole; only different contexts of one anchor string are
    compared, one copy of each.
-3. Shards hold the contexts of a range of anchor strings.  Each sorts its
-   suffixes by Larsson-Sadakane refinement and takes the common prefixes of
-   neighbours by Kasai's rule; windows in a run of long enough prefixes repeat.
-
-Shards therefore need no merging afterwards.  All different contexts of one
-anchor string are held by one task; equal ones count once.
+3. Shards hold the contexts of some anchor strings.  Each sorts its suffixes
+   by Larsson-Sadakane refinement and takes the common prefixes of neighbours
+   by Kasai's rule; windows in a run of long enough prefixes repeat.
+4. The contexts of a very common anchor string are dealt to several shards.
+   Each of these also lists its distinct windows in order, and the lists are
+   merged two by two, looking the windows of one up in the other by binary
+   search; what both hold repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ LENGTH = 400
 # Bytes of text that are hashed, and of contexts that are sorted, at a time.
 CHUNK_BYTES = 1 << 20
 SHARD_BYTES = 1 << 20
+# Different contexts of one anchor string that a shard holds about.
+SHARD_CONTEXTS = 1024
 
 # Anchor strings (one number each) that are broadcast at most.
 BROADCAST_ANCHORS = 2_000_000
@@ -200,35 +205,87 @@ def _runs(flags: np.ndarray, length: int) -> list[dict]:
     return [{"from": int(a), "to": int(b) + length - 1} for a, b in zip(edges[::2], edges[1::2])]
 
 
+def window_lists(texts: list[bytes], counts: np.ndarray, length: int, parts: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The distinct windows of a shard as (hash, context number, offset), ordered by hash and cut into ``parts`` ranges."""
+    rolling = RollingHash(np.frombuffer(b"".join(texts), np.uint8))
+    context = np.repeat(np.arange(len(texts)), counts)
+    offset = np.arange(len(context)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.cumsum([0] + [len(t) for t in texts[:-1]])[context] + offset
+    hashes, first = np.unique(rolling(at, at + length), return_index=True)
+    edges = np.searchsorted(hashes, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64))
+    for piece in np.split(np.arange(len(hashes)), edges):
+        yield hashes[piece], context[first[piece]], offset[first[piece]]
+
+
+def in_several(lists: list[np.ndarray]) -> np.ndarray:
+    """The values that stand in more than one of some sorted lists of distinct values, in order."""
+    shared = [np.empty(0, np.uint64)]
+    while len(lists) > 1:
+        merged = []
+        for a, b in zip(lists[::2], lists[1::2]):
+            at = np.searchsorted(a, b)
+            same = at < len(a)
+            same[same] = a[at[same]] == b[same]
+            shared.append(b[same])
+            merged.append(np.insert(a, at[~same], b[~same]))
+        lists = merged + lists[2 * len(merged):]
+    return np.unique(np.concatenate(shared))
+
+
 RUNS = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
-SETTLED = "anchor bigint, context bigint, runs array<struct<from:bigint,to:bigint>>"
+SETTLED = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("runs", RUNS)])
+# Windows of a split anchor string: numbers as bytes, one entry per window; ``part`` is the range of hashes.
+LISTED = pa.schema([("part", pa.int64()), ("hashes", pa.binary()), ("contexts", pa.binary()), ("offsets", pa.binary())])
+SHARD_ROWS = pa.schema([*SETTLED, *LISTED])
+RUNS_SQL = "anchor bigint, context bigint, runs array<struct<from:bigint,to:bigint>>"
+SHARD_SQL = f"{RUNS_SQL}, part bigint, hashes binary, contexts binary, offsets binary"
 
 
 def _shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Settle a task's contexts ``(anchor, context, count, times, text)``, sorted by anchor."""
+    """Settle a task's contexts ``(anchor, shard, parts, context, count, times, text)``, sorted by the first two."""
     rows, held = [], 0
 
     def settled():
-        anchor, context, count, times, text = zip(*rows)
-        flags = repeated_windows(list(text), np.array(count), np.array(times), length)
-        out = [(a, c, _runs(f, length)) for a, c, f in zip(anchor, context, flags) if f.any()]
-        columns = list(zip(*out)) or [(), (), ()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], RUNS)],
-            ["anchor", "context", "runs"])
+        _, _, _, contexts, count, times, texts = zip(*rows)
+        flags = repeated_windows(list(texts), np.array(count), np.array(times), length)
+        out = [{"anchor": r[0], "context": c, "runs": _runs(f, length)} for r, c, f in zip(rows, contexts, flags) if f.any()]
+        for (anchor, _, parts), some in groupby(rows, itemgetter(0, 1, 2)):
+            if parts > 1:
+                _, _, _, contexts, count, _, texts = zip(*some)
+                names = np.array(contexts, np.int64)
+                for part, (hashes, context, offset) in enumerate(window_lists(list(texts), np.array(count), length, parts)):
+                    out.append({"anchor": anchor, "part": part, "hashes": hashes.tobytes(),
+                                "contexts": names[context].tobytes(), "offsets": offset.astype(np.int32).tobytes()})
+        return pa.RecordBatch.from_pylist(out, SHARD_ROWS)
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if held >= SHARD_BYTES and row[0] != rows[-1][0]:  # an anchor string is never split here
+            if held >= SHARD_BYTES and row[:2] != rows[-1][:2]:
                 yield settled()
                 rows, held = [], 0
             rows.append(row)
-            held += len(row[4])
+            held += len(row[-1])
     if rows:
         yield settled()
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _merged(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Windows that several shards hold, from their lists ``(anchor, part, hashes, contexts, offsets)``, sorted by the first two."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for (anchor, _), some in groupby(rows, itemgetter(0, 1)):
+        lists = [(np.frombuffer(h, np.uint64), np.frombuffer(c, np.int64), np.frombuffer(o, np.int32)) for _, _, h, c, o in some]
+        shared = in_several([hashes for hashes, _, _ in lists])
+        for hashes, contexts, offsets in lists:
+            found = np.isin(hashes, shared, assume_unique=True)
+            at = np.lexsort((offsets[found], contexts[found]))
+            windows = zip(contexts[found][at].tolist(), offsets[found][at].tolist())
+            out = [{"anchor": anchor, "context": context, "runs": [{"from": o, "to": o + length} for _, o in own]}
+                   for context, own in groupby(windows, itemgetter(0))]
+            if out:
+                yield pa.RecordBatch.from_pylist(out, SETTLED)
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_contexts: int = SHARD_CONTEXTS) -> DataFrame:
     """Per document ``(doc_id, text_hash, text)`` with repeats: ``spans``, the byte ranges they cover.
 
     Ranges may overlap.  Rows repeated with id and text are separate occurrences.
@@ -240,9 +297,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     contexts = stored(places.groupBy("anchor", "context").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "text_hash", "start", "count")).alias("at")))
     several = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
-    compared = (contexts.join(several.select("anchor"), "anchor", "left_semi")
+    parts = F.ceil(F.col("different") / shard_contexts).alias("parts")
+    compared = (contexts.join(several.select("anchor", parts), "anchor")
+                .withColumn("shard", F.pmod("context", "parts"))
                 .groupBy("at.doc_id", "at.text_hash")
-                .agg(F.collect_list(F.struct("anchor", "context", "at.start", "at.count", "times")).alias("cuts"))
+                .agg(F.collect_list(F.struct("anchor", "shard", "parts", "context", "at.start", "at.count", "times")).alias("cuts"))
                 .select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "cuts"))
 
     @F.arrow_udf("array<binary>")
@@ -257,9 +316,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = (docs.join(key_table(compared, weight="cuts"), same).dropDuplicates(["doc_id", "text_hash"])
              .select("cuts", cut("text", "cuts").alias("texts"))
              .select(F.explode(F.arrays_zip("cuts", "texts")).alias("c"))
-             .select("c.cuts.anchor", "c.cuts.context", "c.cuts.count", "c.cuts.times", F.col("c.texts").alias("text")))
-    settled = (texts.repartition("anchor").sortWithinPartitions("anchor", "context")
-               .mapInArrow(lambda it: _shards(it, length), SETTLED))
+             .select(*[f"c.cuts.{c}" for c in ("anchor", "shard", "parts", "context", "count", "times")], F.col("c.texts").alias("text")))
+    shards = stored(texts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "context")
+                    .mapInArrow(lambda it: _shards(it, length), SHARD_SQL))
+    lists = shards.where("part IS NOT NULL").select("anchor", "part", "hashes", "contexts", "offsets")
+    across = (lists.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+              .mapInArrow(lambda it: _merged(it, length), RUNS_SQL))
+    settled = shards.where("part IS NULL").select("anchor", "context", "runs").unionByName(across)
     whole = contexts.where("times > 1").select("anchor", "context", F.array(F.struct(
         F.lit(0).cast("bigint").alias("from"), (F.col("at.count") + length - 1).alias("to"))).alias("runs"))
     once = contexts.where("times = 1").select("anchor", "context")
@@ -269,7 +332,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
+                    shard_contexts: int = SHARD_CONTEXTS) -> DataFrame:
     """Documents without the bytes that lie in a string of ``length`` bytes starting anywhere else too.
 
     Texts are taken as UTF-8, null as empty; strings never cross documents,
@@ -281,7 +345,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(whole_row(docs), F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text_of(text)).alias("text_hash"),
                        text_of(text).alias("text"))
-    spans = repeated_spans(rows, length).select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "spans")
+    spans = repeated_spans(rows, length, shard_contexts).select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "spans")
 
     @F.arrow_udf("struct<kept:binary,n_removed:bigint,n_spans:bigint>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

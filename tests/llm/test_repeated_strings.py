@@ -52,13 +52,22 @@ def test_repeated_strings(spark, which, request):
     assert Counter(map(tuple, jobs.repeated_strings(spark, folder).collect())) == want
 
 
-def test_short_strings_in_made_up_texts(spark):
+def test_lists_are_merged_by_binary_search():
+    rng = np.random.default_rng(4)
+    lists = [np.unique(rng.integers(0, 300, n).astype(np.uint64)) for n in (0, 40, 90, 1, 60)]
+    seen = Counter(v for values in lists for v in values.tolist())
+    assert suffix_dedup.in_several(lists).tolist() == sorted(v for v, n in seen.items() if n > 1)
+    assert suffix_dedup.in_several(lists[:1]).tolist() == []
+
+
+@pytest.mark.parametrize("shard_contexts", [1, 3, 1024])
+def test_short_strings_in_made_up_texts(spark, shard_contexts):
     rng = np.random.default_rng(2)
     words = ["ab", "ba", "abba", "é", "x", "\n"]
     texts = ["".join(rng.choice(words, n)) for n in rng.integers(0, 60, 60)]
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(None, None, None), (3, texts[3], "clash"), (70, "a" * 500, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, kept string")
-    got = suffix_dedup.without_repeats(docs, length=16).collect()
+    got = suffix_dedup.without_repeats(docs, length=16, shard_contexts=shard_contexts).collect()
     found = Counter((r["doc"]["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in got)
     assert found == expected([(i, (t or "").encode()) for i, t, _ in rows], 16)
     assert suffix_dedup.without_repeats(docs.limit(0)).count() == 0
