@@ -298,7 +298,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_contexts: int =
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "text_hash", "start", "count")).alias("at")))
     several = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
     parts = F.ceil(F.col("different") / shard_contexts).alias("parts")
-    compared = (contexts.join(several.select("anchor", parts), "anchor")
+    compared = (contexts.join(key_table(several.select("anchor", parts), BROADCAST_ANCHORS), "anchor")
                 .withColumn("shard", F.pmod("context", "parts"))
                 .groupBy("at.doc_id", "at.text_hash")
                 .agg(F.collect_list(F.struct("anchor", "shard", "parts", "context", "at.start", "at.count", "times")).alias("cuts"))
