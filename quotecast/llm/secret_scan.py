@@ -87,6 +87,6 @@ def scan_secrets(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str
     (scanned.dropDuplicates(["blob"]).withColumn("rule_version", F.lit(version))
      .write.mode("append").partitionBy("rule_version").parquet(ledger))
     found = _ledger(spark, ledger, version).dropDuplicates(["blob"]).where(F.size("findings") > 0)
-    hits = key_table(found.select(F.col("blob").alias("of"), "findings"))
+    hits = key_table(found.select(F.col("blob").alias("of"), "findings"), weight="findings")
     return rows.join(hits, F.col("blob") == F.col("of"), "left").select(
         "doc", "blob", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
