@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.llm import language_id, line_dedup, mixing, packing, simhash
@@ -43,12 +43,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
     stays = (simhash.near_duplicates(docs).where("stays")
-             .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
+             .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.count(F.lit(1)).alias("n")))
     rows = docs.select(whole_row(docs), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("hash"))
-    repeats = Window.partitionBy("own_id", "own_hash").orderBy("own_hash")  # repeated rows are one document
-    return (rows.join(key_table(stays), same, "left_semi").withColumn("nth", F.row_number().over(repeats))
-            .where("nth = 1").select("doc.*"))
+    found = rows.join(key_table(stays), same)
+    repeated = found.where("n > 1").groupBy("own_id", "own_hash").agg(F.first("doc").alias("doc"))  # one document each
+    return found.where("n = 1").select("doc.*").unionByName(repeated.select("doc.*"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotecast.llm import (exact_dedup, language_id, line_dedup, mixing, packing, quality, secret_scan, simhash,
                            suffix_dedup, warc)
 from quotecast.llm.common import stored
-from quotecast.session import source_tag, work_path
+from quotecast.session import work_path
 from quotecast.tables import read_table
 
 # One document in so many is never learned from, so that accuracy can be measured on it.
@@ -85,11 +85,14 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_folder: str | N
     return packing.pack(read_table(spark, folder, "documents"), tokenizer_folder or os.environ["TOKENIZER_DIR"])
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in every document; texts scanned by an earlier run over the folder are not scanned again."""
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """The secrets in every document.
+
+    A job that runs again and again names its ``ledger``, so that only texts
+    new to it are scanned; without one, all texts are.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    ledger = work_path(spark, "secret_ledger", source_tag(folder))
-    found = secret_scan.scan_secrets(docs, ledger)
+    found = secret_scan.scan_secrets(docs, ledger or work_path(spark, "secret_ledger", uuid.uuid4().hex))
     findings = F.col("findings")
 
     def count(kind: str) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotecast.llm.common import key_table, stored, whole_row, word_count
+from quotecast.llm.common import key_table, whole_row, word_count
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -70,9 +70,9 @@ def thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
                 .groupBy("source", "left", _prefix(level).alias("bucket")).agg(F.sum("size").alias("words")))
         upto = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
         reached = sums.withColumn("upto", upto).where(F.col("upto") >= F.col("left"))
-        cut = stored(reached.groupBy("source").agg(F.min(F.struct("bucket", "upto", "words", "left")).alias("b"))
-                     .select("source", "b.bucket", (F.col("b.left") - F.col("b.upto") + F.col("b.words")).alias("left"),
-                             F.col("b.words").alias("words")))
+        cut = key_table(reached.groupBy("source").agg(F.min(F.struct("bucket", "upto", "words", "left")).alias("b"))
+                        .select("source", "b.bucket", (F.col("b.left") - F.col("b.upto") + F.col("b.words")).alias("left"),
+                                F.col("b.words").alias("words")))
     # The last bucket, as a rule one document, is taken when that comes nearer to the budget.
     return cut.select("source", (F.col("bucket") + F.when(F.col("left") * 2 > F.col("words"), 1).otherwise(0))
                       .alias("threshold"))
@@ -93,7 +93,7 @@ def mixing_plan(rows: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, max_repeats)
     repeats = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = stored(targets.withColumn("repeats", repeats))
+    plan = key_table(targets.withColumn("repeats", repeats))
     rest = F.col("target") - F.col("repeats") * F.col("source_size")
     cut = thresholds(rows, plan.select("source", rest.alias("budget")))
     cut = cut.select(F.col("source").alias("of"), "threshold")

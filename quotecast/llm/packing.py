@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -31,7 +32,9 @@ BITS = 12
 FEATURES = 1024
 
 # How the vocabulary's texts are split before byte pairs are merged.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# White space as that pattern knows it, in runs that are too long for it to look back in.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
@@ -50,7 +53,19 @@ def byte_bpe(folder: str) -> Callable[[str], np.ndarray]:
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    return lambda text: np.asarray(encoding.encode(text, allowed_special="all"), "<u4")
+    names = tuple(added)
+
+    def encode(text: str) -> np.ndarray:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # All but its last character is one split; at the end of a text or before an added token, the whole run is.
+            if run.end() < len(text) and not text.startswith(names, run.end()):
+                for part in (text[at:run.start()], text[run.start():run.end() - 1]):
+                    ids += encoding.encode(part, allowed_special="all")
+                at = run.end() - 1
+        return np.asarray(ids + encoding.encode(text[at:], allowed_special="all"), "<u4")
+
+    return encode
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:

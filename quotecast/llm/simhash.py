@@ -8,6 +8,10 @@ as planes (bit k of 64 neighbouring rows in one word), so one operation
 advances 64 distances: differing bits are added up by carry-save counters, and
 words whose distances have all passed the radius are left out of the rest.
 
+Many different fingerprints can crowd around one text and share such a choice.
+A crowded group is not compared as it is: its fingerprints are cut into more
+blocks, of which a pair must share more, until groups are small by design.
+
 Only a spanning forest of the links leaves a task; the components over all
 tasks are found by ``components``.
 """
@@ -15,7 +19,7 @@ tasks are found by ``components``.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,12 @@ from quotecast.llm.components import components
 SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
+# Fingerprints of one group that are compared with each other; a larger group is split by more of their bits.
+GROUP_PRINTS = 1 << 15
+# Blocks for the fingerprints of larger groups.  Pairs that share all but ``radius`` of them differ in few places.
+FINE_BLOCKS = 12
+# Rows that a task compares at a time.
+CHUNK_ROWS = 1 << 20
 
 
 def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
@@ -142,27 +152,55 @@ def near_forest(group: np.ndarray, prints: np.ndarray, radius: int = RADIUS) ->
     return child, root[child]
 
 
-def _links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """The links of one task's rows ``(part, shared, fingerprint)``, sorted by the first two."""
-    batches = [b for b in batches if b.num_rows]
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    part, shared, prints = (rows[i].to_numpy() for i in range(3))
-    group = np.cumsum(np.r_[False, (part[1:] != part[:-1]) | (shared[1:] != shared[:-1])])
-    a, b = near_forest(group, prints.view(np.uint64), radius)
-    yield pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], ["a", "b"])
-
+def _links(batches: Iterator[pa.RecordBatch], radius: int, most: int | None, chunk: int = CHUNK_ROWS) -> Iterator[pa.RecordBatch]:
+    """The links of one task's rows ``(part, shared, fingerprint)``, sorted by the first two.
 
-def near_links(prints: DataFrame, n: int, radius: int = RADIUS) -> DataFrame:
-    """Links ``(a, b)`` that connect all of the ``n`` distinct fingerprints within ``radius`` bits."""
-    masks = _masks(block_count(n, radius), radius)
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    The fingerprints of groups with more than ``most`` rows come back unlinked, with a null ``b``.
+    """
+    def batch(a: np.ndarray, b: np.ndarray | None = None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)], ["a", "b"])
+
+    held, n, crowded = [], 0, None
+    for rows in chain(batches, [None]):
+        if rows is not None:
+            held.append(np.array([c.to_numpy() for c in rows.columns], np.int64))
+            n += rows.num_rows
+        if not n or rows is not None and n < chunk:
+            continue
+        keys, prints = np.split(np.hstack(held), [2])
+        prints = prints[0]
+        first = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+        sizes = np.diff(np.r_[first, n])
+        large = sizes > (most or n)
+        large[0] |= tuple(keys[:, 0]) == crowded  # goes on from the chunk before
+        whole = ~large
+        whole[-1] &= rows is None  # the last group may go on
+        crowded = tuple(keys[:, -1]) if large[-1] else None
+        if large.any():
+            yield batch(prints[np.repeat(large, sizes)])
+        ready = np.repeat(whole, sizes)
+        compared = prints[ready]
+        a, b = near_forest(np.repeat(np.arange(whole.sum()), sizes[whole]), compared.view(np.uint64), radius)
+        yield batch(compared[a], compared[b])
+        left = ~(ready | np.repeat(large, sizes))
+        held, n = [np.vstack([keys[:, left], prints[left]])], int(left.sum())
+
+
+def _compared(prints: DataFrame, blocks: int, radius: int, most: int | None) -> DataFrame:
+    """Links ``(a, b)`` among fingerprints that share all but ``radius`` of their blocks; see ``_links``."""
+    signed = [m - (1 << 64) if m >> 63 else m for m in _masks(blocks, radius)]
     keys = F.array(*[F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint")).alias("shared"))
                      for i, m in enumerate(signed)])
     spread = prints.select(F.explode(keys).alias("k"), "fingerprint").select("k.part", "k.shared", "fingerprint")
     return (spread.repartition("part", "shared").sortWithinPartitions("part", "shared")
-            .mapInArrow(lambda it: _links(it, radius), "a bigint, b bigint"))
+            .mapInArrow(lambda it: _links(it, radius, most), "a bigint, b bigint"))
+
+
+def near_links(prints: DataFrame, n: int, radius: int = RADIUS, group_prints: int = GROUP_PRINTS) -> DataFrame:
+    """Links ``(a, b)`` that connect all of the ``n`` distinct fingerprints within ``radius`` bits."""
+    links = stored(_compared(prints, block_count(n, radius), radius, group_prints))
+    crowded = links.where("b IS NULL").select(F.col("a").alias("fingerprint")).distinct()
+    return links.where("b IS NOT NULL").unionByName(_compared(crowded, max(FINE_BLOCKS, 2 * radius + 2), radius, None))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -9,12 +9,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from quotecast.llm import (exact_dedup, jobs, language_id, line_dedup, mixing, packing, quality, secret_scan, simhash,
                            warc)
+from quotecast.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, source string, size string, kept string"  # the last two clash with results
@@ -194,6 +196,28 @@ def test_chains_of_close_fingerprints_are_connected(radius):
     assert classes(list(zip(a, b))) == classes(list(zip(*np.nonzero(np.triu(near, 1)))))
 
 
+@pytest.mark.parametrize("chunk", [1, 50, 1 << 20])
+def test_crowded_groups_are_split_and_lose_no_link(spark, chunk):
+    rng = np.random.default_rng(9)
+    prints = np.r_[rng.integers(0, 2**63, 300, np.uint64), rng.integers(0, 2**63, 3, np.uint64).repeat(200)]
+    for _ in range(5):  # clouds of fingerprints around three centres
+        prints[300:] ^= np.uint64(1) << rng.integers(0, 64, 600, np.uint64)
+    prints = np.unique(prints)
+    table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint bigint")
+    keyed = np.array([[0] * len(prints), np.sort(rng.integers(0, 4, len(prints))), prints.view(np.int64)])
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in keyed[:, i:i + 40]], ["part", "shared", "fingerprint"])
+               for i in range(0, len(prints), 40)]
+    passed_on = [r["a"] for b in simhash._links(batches, 3, 10, chunk) for r in b.to_pylist() if r["b"] is None]
+    # A group that crosses chunks is passed on whole or, when it has ended, compared whole.
+    assert sorted(passed_on) == sorted(prints.view(np.int64).tolist())
+    want = expected_components(dict(zip(range(len(prints)), prints.tolist())))
+    links = simhash.near_links(table, len(prints), group_prints=10)
+    assert links.where("b IS NULL").count() == 0
+    root = {r["node"]: r["root"] for r in components(links).collect()}
+    got = [root.get(p, p) for p in prints.view(np.int64).tolist()]
+    assert len(set(got)) == len(set(want.values())) == len(set(zip(got, want.values())))
+
+
 def test_languages_of_held_out_documents(spark, sf001, documents):
     got = by_id(jobs.document_languages(spark, sf001))
     held = [i for i in documents if zlib.crc32(str(i).encode()) % 4 == 2]
@@ -264,6 +288,18 @@ def test_added_tokens_are_single_ids():
     assert packing.byte_bpe(folder)(text).tolist() == want and want.count(max(want)) == 3
 
 
+@pytest.mark.parametrize("after", ["", "b", "\n.", "<|endoftext|>", "\u3000é", "\x1cq"])
+def test_long_white_space_is_tokenized_alike(after):
+    from os import environ
+
+    from tokenizers import Tokenizer
+
+    folder = environ["TOKENIZER_DIR"]
+    text = "a" + " " * 12_000 + after
+    assert packing.byte_bpe(folder)(text).tolist() == Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert len(packing.byte_bpe(folder)(" \n" * 1_000_000 + after)) > 0  # too long for the split pattern to look back in
+
+
 def test_hilbert_curve_visits_neighbours():
     side = np.arange(8)
     points = np.array([(x, y, z) for x in side for y in side for z in side])
@@ -284,15 +320,18 @@ def expected_secrets(text: str) -> list[tuple]:
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
-def test_document_secrets(spark, sf001, documents):
-    first = by_id(jobs.document_secrets(spark, sf001))
+def test_document_secrets(spark, sf001, documents, tmp_path):
+    ledger = f"file://{tmp_path}/ledger"
+    first = by_id(jobs.document_secrets(spark, sf001, ledger))
     assert sum(len(expected_secrets(r["text"])) for r in documents.values()) > 0
     for i, r in documents.items():
         want = expected_secrets(r["text"] or "")
         assert first[i]["base_sha256"] == hashlib.sha256(",".join(want).encode()).hexdigest()
         assert set(want) <= set(first[i]["spans"].split(",")) or not want
         assert first[i]["n_hex"] == sum(w.startswith("hex") for w in want)
-    assert by_id(jobs.document_secrets(spark, sf001)) == first
+    scanned = spark.read.parquet(ledger).count()
+    assert by_id(jobs.document_secrets(spark, sf001, ledger)) == first == by_id(jobs.document_secrets(spark, sf001))
+    assert spark.read.parquet(ledger).count() == scanned
 
 
 def test_ledger_scans_each_text_once(spark, tmp_path):
