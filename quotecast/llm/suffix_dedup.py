@@ -159,13 +159,15 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Length of the common prefix of each suffix in ``order`` with the one before it.
 
     Kasai's rule: when two text neighbours also follow neighbours in the
-    order, the second pair has one byte less in common than the first.  So
-    only pairs that do not continue such a chain are compared, eight bytes at a time.
+    order, the second pair has one byte less in common than the first, if that
+    had any.  So only pairs that do not continue such a chain are compared,
+    eight bytes at a time.
     """
     n = len(data)
     before = np.full(n, n)
     before[order[1:]] = order[:-1]
-    heads = np.flatnonzero(np.r_[True, before[1:] != before[:-1] + 1])
+    alike = data[:-1] == data[np.minimum(before[:-1], n - 1)]
+    heads = np.flatnonzero(np.r_[True, (before[1:] != before[:-1] + 1) | ~alike])
     padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
     words = np.r_[sum(padded[i:i + n] << np.uint64(8 * i) for i in range(8)), np.uint64(0)]
     length = np.zeros(len(heads), np.int64)
@@ -179,8 +181,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
         length[open_] += np.minimum(same, room)
         open_ = open_[(same == 8) & (room > 8)]
     chain = np.diff(np.r_[heads, n])
-    along = np.repeat(length + heads, chain) - np.arange(n)
-    return np.maximum(along, 0)[order]
+    return (np.repeat(length + heads, chain) - np.arange(n))[order]
 
 
 def repeated_windows(texts: list[bytes], counts: np.ndarray, times: np.ndarray, length: int) -> list[np.ndarray]:

@@ -27,7 +27,8 @@ def expected(texts: list[tuple], length: int) -> Counter:
     return out
 
 
-@pytest.mark.parametrize("data", [b"banana", b"a" * 700, b"abcabcabd" * 90, bytes(np.random.default_rng(1).integers(97, 100, 3000, np.uint8))])
+@pytest.mark.parametrize("data", [b"banana", b"a" * 700, b"abcabcabd" * 90, bytes(np.random.default_rng(1).integers(97, 100, 3000, np.uint8)),
+                                  b"acdAbcdB", *(bytes(np.random.default_rng(n).integers(0, 256, 600, np.uint8)) for n in range(5))])
 def test_suffix_array_and_common_prefixes(data):
     got = suffix_dedup.suffix_array(np.frombuffer(data, np.uint8), len(data))
     want = sorted(range(len(data)), key=lambda i: data[i:])
@@ -43,6 +44,13 @@ def test_suffix_array_and_common_prefixes(data):
     assert prefixes[1:].tolist() == [common(a, b) for a, b in zip(want, want[1:])]
 
 
+def test_passage_after_different_bytes():
+    passage = b"the same passage"
+    texts = [b"7" + passage, b"8" + passage]
+    flags = suffix_dedup.repeated_windows(texts, np.array([10, 10]), np.array([1, 1]), 8)
+    assert [f.tolist() for f in flags] == [[False] + [True] * 9] * 2
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_repeated_strings(spark, which, request):
     folder = request.getfixturevalue(which)
