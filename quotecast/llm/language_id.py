@@ -24,8 +24,10 @@ FEATURES = 2048
 # Labelled texts that the classifiers are fitted on at most, per language.
 SAMPLE_PER_LANGUAGE = 400
 RIDGE = 0.02
-# A text is ambiguous when the best language is less than this much more likely than the next.
-AMBIGUOUS = 0.02
+# A text is ambiguous when the classifiers that tell the best language from the next favour it by less than this
+# on average.  They are fitted to 1; texts half in one language and half in another mostly stay below 0.3, texts in
+# one language above.
+AMBIGUOUS = 0.3
 
 _LETTER = re.compile(r"[^\W\d_]")
 _SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -70,9 +72,13 @@ class LanguageModel:
         loss = np.log1p(np.exp(-4.0 * self.codes * margins)).sum(axis=1)
         share = np.exp(loss.min() - loss)
         share /= share.sum()
-        order = np.argsort(-share, kind="stable")
-        gap = share[order[0]] - (share[order[1]] if len(order) > 1 else 0.0)
-        return self.languages[order[0]], float(share[order[0]]), bool(gap < AMBIGUOUS)
+        order = np.argsort(loss, kind="stable")
+        best, others = order[0], order[1:]
+        if not len(others):
+            return self.languages[best], float(share[best]), False
+        apart = self.codes[best] != self.codes[others[0]]
+        lead = (self.codes[best] * margins)[apart].mean()
+        return self.languages[best], float(share[best]), bool(lead < AMBIGUOUS)
 
 
 def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",

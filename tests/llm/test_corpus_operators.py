@@ -7,6 +7,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -227,6 +228,22 @@ def test_languages_of_held_out_documents(spark, sf001, documents):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_texts_in_two_languages_are_ambiguous(spark, sf001, documents):
+    held = [i for i in documents if zlib.crc32(str(i).encode()) % 4 == 2]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = language_id.fit(docs.where(~F.col("doc_id").isin(held)))
+    by_lang = defaultdict(list)
+    for i in held:
+        if len(documents[i]["text"] or "") >= 200:
+            by_lang[documents[i]["lang"]].append(documents[i]["text"])
+    clean = [t for texts in by_lang.values() for t in texts]
+    # Made up for the test: the starts of two texts in different languages, equally long.
+    mixed = [a[:min(len(a), len(b))] + "\n" + b[:min(len(a), len(b))]
+             for x, y in combinations(sorted(by_lang), 2) for a, b in zip(by_lang[x], by_lang[y])]
+    flagged = [np.mean([model.predict(t)[2] for t in texts]) for texts in (clean, mixed)]
+    assert len(mixed) > 50 and flagged[0] <= 0.01 and flagged[1] >= 0.9
+
+
 def test_language_of_odd_texts(odd_docs):
     model = language_id.fit(odd_docs, lang="source")
     got = by_id(odd_docs.select("doc_id", language_id.identify("text", model).alias("l")).select("doc_id", "l.*"))
