@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm import (exact_dedup, language_id, line_dedup, mixing, packing, quality, secret_scan, simhash,
+from quotecast.llm import (exact_dedup, filter_audit, language_id, line_dedup, mixing, packing, quality, secret_scan, simhash,
                            suffix_dedup, warc)
 from quotecast.llm.common import stored
 from quotecast.session import work_path
@@ -110,3 +110,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of all documents and the near-duplicate group that each belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order, and how many good and toxic documents."""
+    return filter_audit.filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
