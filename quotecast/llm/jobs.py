@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.llm import (exact_dedup, filter_audit, language_id, line_dedup, mixing, packing, quality, secret_scan, simhash,
-                           suffix_dedup, warc)
+                           suffix_dedup, warc, word_bpe)
 from quotecast.llm.common import stored
 from quotecast.session import work_path
 from quotecast.tables import read_table
@@ -115,3 +115,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from each language, in every order, and how many good and toxic documents."""
     return filter_audit.filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def word_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document as token ids with word ends, and what these decode to, both as digests."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = read_table(spark, folder, "documents").select("doc_id", word_bpe.token_ids("text", path).alias("ids"))
+    both = ids.select("doc_id", "ids", word_bpe.decoded("ids", path).alias("decoded"))
+    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return both.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(spelled.cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
