@@ -24,18 +24,19 @@ COPY = "E"
 
 # One row per order of filters begun; each level adds one filter to all of them.
 STEPS = """
-WITH RECURSIVE steps (part, cells, applied_filters, applied, step, filter,
+WITH RECURSIVE steps (part, cells, filters, applied_filters, applied, step, filter,
                       kept, removed, redundant, unique_fails, good_lost, toxic_lost) AS (
-  SELECT part, cells, '', 0, 0, '', 0L, 0L, 0L, 0L, 0L, 0L FROM {parts}
+  SELECT part, cells, filters, '', 0, 0, '', 0L, 0L, 0L, 0L, 0L, 0L FROM {parts}
   UNION ALL
-  SELECT s.part, s.cells, concat(s.applied_filters, f.filter), s.applied | f.bit, s.step + 1, f.filter,
+  SELECT s.part, s.cells, s.filters, concat(s.applied_filters, f.filter), s.applied | f.bit, s.step + 1, f.filter,
     aggregate(s.cells, 0L, (sum, c) -> sum + if(c.mask & (s.applied | f.bit) = 0, c.n, 0L)),
     aggregate(s.cells, 0L, (sum, c) -> sum + if(c.mask & f.bit != 0 AND c.mask & s.applied = 0, c.n, 0L)),
     aggregate(s.cells, 0L, (sum, c) -> sum + if(c.mask & f.bit != 0 AND c.mask & s.applied != 0, c.n, 0L)),
     aggregate(s.cells, 0L, (sum, c) -> sum + if(c.mask = f.bit, c.n, 0L)),
     aggregate(s.cells, 0L, (sum, c) -> sum + if(c.mask & f.bit != 0 AND c.mask & s.applied = 0, c.good, 0L)),
     aggregate(s.cells, 0L, (sum, c) -> sum + if(c.mask & f.bit != 0 AND c.mask & s.applied = 0, c.toxic, 0L))
-  FROM steps s JOIN {filters} f ON s.applied & f.bit = 0
+  FROM steps s LATERAL VIEW inline(s.filters) f
+  WHERE s.applied & f.bit = 0
 )
 SELECT * FROM steps WHERE step > 0
 """
@@ -117,9 +118,9 @@ def filter_interactions(docs: DataFrame, labels: DataFrame) -> DataFrame:
     cells, names = failure_cells(docs, labels)
     # At most one cell per mask, so a part's cells are few.
     parts = stored(cells.groupBy("part").agg(F.collect_list(F.struct("mask", "n", "good", "toxic")).alias("cells")))
-    filters = spark.createDataFrame([(f, 1 << bit) for bit, f in enumerate(names)], "filter string, bit int")
+    filters = F.array(*[F.struct(F.lit(f).alias("filter"), F.lit(1 << bit).alias("bit")) for bit, f in enumerate(names)])
     with _any_number_of_rows(spark):
-        steps = stored(spark.sql(STEPS, parts=parts, filters=filters).drop("cells", "applied"))
+        steps = stored(spark.sql(STEPS, parts=parts.withColumn("filters", filters)).drop("cells", "filters", "applied"))
     orders = (steps.where(F.col("step") == len(names))
               .select("part", F.col("applied_filters").alias("filter_order"), F.explode(F.sequence(F.lit(1), "step")).alias("upto"))
               .select("part", "filter_order", F.expr("left(filter_order, upto)").alias("applied_filters")))

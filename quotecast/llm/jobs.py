@@ -120,8 +120,7 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def word_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document as token ids with word ends, and what these decode to, both as digests."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    ids = read_table(spark, folder, "documents").select("doc_id", word_bpe.token_ids("text", path).alias("ids"))
-    both = ids.select("doc_id", "ids", word_bpe.decoded("ids", path).alias("decoded"))
-    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return both.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(spelled.cast("binary"), 256).alias("ids_sha256"),
-                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    both = read_table(spark, folder, "documents").select("doc_id", word_bpe.round_trip("text", path).alias("t"))
+    spelled = F.array_join(F.col("t.ids").cast("array<string>"), " ")
+    return both.select("doc_id", F.size("t.ids").cast("bigint").alias("n_tokens"), F.sha2(spelled.cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -26,6 +27,8 @@ from quotecast.llm.common import WORD_REGEX, text_of
 # Texts repeat their words; each worker remembers this many of them.
 REMEMBERED_WORDS = 1 << 18
 REMEMBERED_LENGTH = 64
+# Rows that are worked on as Python objects at once.
+SLICE = 256
 # Added to the last letter of a word, which has tokens of its own.
 WORD_END = 0x1000
 
@@ -55,7 +58,7 @@ class Merges:
         self.length = {i: len(s) for i, s in spelled.items()}
         self.suffixes = ahocorasick.Automaton()
         for i in usable:
-            self.suffixes.add_word(spelled[i], i)
+            self.suffixes.add_word(spelled[i], (i, len(spelled[i])))
         self.suffixes.make_automaton()
         self.compatible = lru_cache(1 << 18)(lambda left, right: self._border_stays(left, right, len(self.rank)))
 
@@ -81,14 +84,13 @@ class Merges:
     def encode(self, word: str) -> list[int]:
         """The ids of a word given in the vocabulary's letters."""
         letters = word[:-1] + chr(ord(word[-1]) + WORD_END)
-        last: list[int | None] = [None] * (len(letters) + 1)
-        for at, token in self.suffixes.iter(letters):
-            if last[at + 1] is None:
-                before = at + 1 - self.length[token]
-                if not before or self.compatible(last[before], token):
-                    last[at + 1] = token
-        ids, at = [], len(letters)
-        while at:
+        compatible = self.compatible
+        last: list[int | None] = [None] * len(letters)
+        for at, (token, length) in self.suffixes.iter(letters):
+            if last[at] is None and (length > at or compatible(last[at - length], token)):
+                last[at] = token
+        ids, at = [], len(letters) - 1
+        while at >= 0:
             ids.append(last[at])
             at -= self.length[last[at]]
         return ids[::-1]
@@ -114,23 +116,22 @@ class WordBpe:
         added = {t["content"]: t["id"] for t in rules["added_tokens"]}
         names = re.compile(f"({'|'.join(map(re.escape, added))})") if added else re.compile("(?!)()")
         self.tokens = {i: t for t, i in (model["vocab"] | added).items()}
-        word_ids = lru_cache(REMEMBERED_WORDS)(merges.encode)
 
         def encode(stretch: str) -> bytes:
-            ids = []
+            ids = array("i")
             for part in names.split(stretch):
                 if part in added:
                     ids.append(added[part])
                 elif part:
                     for word, _ in split(normal(part)):
-                        ids += word_ids(word) if len(word) <= REMEMBERED_LENGTH else merges.encode(word)
-            return np.array(ids, "<i4").tobytes()
+                        ids.extend(merges.encode(word))
+            return ids.tobytes()
 
         remembered = lru_cache(REMEMBERED_WORDS)(encode)
         self._stretch: Callable[[str], bytes] = lambda s: remembered(s) if len(s) <= REMEMBERED_LENGTH else encode(s)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._stretch, re.findall(WORD_REGEX, text))), "<i4")
+        return np.frombuffer(b"".join(map(self._stretch, re.findall(WORD_REGEX, text))), np.intc)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' own spellings with a space between them; unknown ids are left out."""
@@ -142,6 +143,12 @@ def word_bpe(path: str) -> WordBpe:
     return WordBpe(path)
 
 
+def _in_slices(values: pa.Array, kind: pa.DataType, change: Callable[[pa.Scalar], object]) -> pa.Array:
+    """``change`` applied to every value, a few at a time, so that only they are held as Python objects."""
+    slices = [pa.array(map(change, values.slice(at, SLICE)), kind) for at in range(0, len(values), SLICE)]
+    return pa.concat_arrays(slices) if slices else pa.array([], kind)
+
+
 def token_ids(text: str | Column, path: str) -> Column:
     """The ids of each text as an array; null and empty texts have none.
 
@@ -151,9 +158,7 @@ def token_ids(text: str | Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = word_bpe(path)
-        ids = [bpe.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.array([], "<i4")])))
+        return _in_slices(texts, pa.list_(pa.int32()), lambda t: bpe.encode(t.as_py()))
 
     return encode(text_of(text))
 
@@ -163,8 +168,18 @@ def decoded(ids: str | Column, path: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         bpe = word_bpe(path)
-        return pa.array([None if not i.is_valid else bpe.decode(i.values.to_pylist()) for i in lists], pa.string())
+        return _in_slices(lists, pa.string(), lambda i: bpe.decode(i.values.to_pylist()) if i.is_valid else None)
+
+    return decode(ids)
+
+
+def round_trip(text: str | Column, path: str) -> Column:
+    """struct of ``ids`` and what they are ``decoded`` to, from one Python worker per task instead of two."""
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = word_bpe(path)
+        ids = _in_slices(texts, pa.list_(pa.int32()), lambda t: bpe.encode(t.as_py()))
+        return pa.StructArray.from_arrays([ids, _in_slices(ids, pa.string(), lambda i: bpe.decode(i.values.to_pylist()))],
+                                          ["ids", "decoded"])
 
-    c = F.col(ids) if isinstance(ids, str) else ids
-    # As an expression: a bare column of token_ids would be encoded again within this function's task.
-    return decode(F.when(c.isNotNull(), c))
+    return both(text_of(text))
