@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from quotecast.llm.common import WORD_REGEX, text_of
 
 # Texts repeat their words; each worker remembers this many of them.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 19
 REMEMBERED_LENGTH = 64
 # Rows that are worked on as Python objects at once.
 SLICE = 256
@@ -96,6 +97,22 @@ class Merges:
         return ids[::-1]
 
 
+class _Remembered(dict):
+    """Results of ``encode`` by string, worked out when first asked for; starts anew when full."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, string: str) -> bytes:
+        ids = self.encode(string)
+        if len(string) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[string] = ids
+        return ids
+
+
 class WordBpe:
     """Encodes texts with a tokenizer file whose model is a :class:`Merges` vocabulary, and decodes them.
 
@@ -117,21 +134,27 @@ class WordBpe:
         names = re.compile(f"({'|'.join(map(re.escape, added))})") if added else re.compile("(?!)()")
         self.tokens = {i: t for t, i in (model["vocab"] | added).items()}
 
-        def encode(stretch: str) -> bytes:
-            ids = array("i")
+        # Most stretches are a word of plain letters, which need no further look where the rules only lower their case.
+        plain = [word for word, _ in split(normal(ascii_letters))] == [ascii_letters.lower()]
+
+        def of_word(word: str) -> bytes:
+            return array("i", merges.encode(word)).tobytes()
+
+        def of_stretch(stretch: str) -> bytes:
+            if plain and stretch.isascii() and stretch.isalpha():
+                return words[stretch.lower()]
+            ids = []
             for part in names.split(stretch):
                 if part in added:
-                    ids.append(added[part])
+                    ids.append(array("i", [added[part]]).tobytes())
                 elif part:
-                    for word, _ in split(normal(part)):
-                        ids.extend(merges.encode(word))
-            return ids.tobytes()
+                    ids += [words[word] for word, _ in split(normal(part))]
+            return b"".join(ids)
 
-        remembered = lru_cache(REMEMBERED_WORDS)(encode)
-        self._stretch: Callable[[str], bytes] = lambda s: remembered(s) if len(s) <= REMEMBERED_LENGTH else encode(s)
+        words, self._stretches = _Remembered(of_word), _Remembered(of_stretch)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._stretch, re.findall(WORD_REGEX, text))), np.intc)
+        return np.frombuffer(b"".join(map(self._stretches.__getitem__, re.findall(WORD_REGEX, text))), np.intc)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' own spellings with a space between them; unknown ids are left out."""
