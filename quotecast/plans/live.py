@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotecast.plans.models import load_price_model
 from quotecast.session import use_utc
 from quotecast.streaming import bars as live_bars
+from quotecast.streaming import bounded
 from quotecast.streaming import posts as live_posts
 from quotecast.tables import read_table
 
@@ -59,6 +60,30 @@ def forecast_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return live_bars.forecast_errors(job.bars(), job.forecasts())
 
 
+def settled_forecast_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Live forecasts beside the close of the minute they were made for, as far as it has arrived."""
+    use_utc(spark)
+    job = live_bars.SettledForecasts(spark, folder)
+    job.run()
+    return job.settled()
+
+
+def keyed_price_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable minute bar with its two previous bars, from per-symbol state of bounded size."""
+    use_utc(spark)
+    job = bounded.KeyedFeatures(spark, folder)
+    job.run()
+    return job.features()
+
+
+def final_sentiment_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean live post scores of the 12-second windows that accept no more posts."""
+    use_utc(spark)
+    job = bounded.FinalBuckets(spark, folder)
+    job.run()
+    return job.buckets()
+
+
 def microbatch_literal_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy live forecast rule, with one micro-batch per minute of broker time."""
     use_utc(spark)
