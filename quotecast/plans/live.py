@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotecast.plans.models import load_price_model
 from quotecast.session import use_utc
 from quotecast.streaming import bars as live_bars
-from quotecast.streaming import bounded
+from quotecast.streaming import bounded, rollups
 from quotecast.streaming import posts as live_posts
 from quotecast.tables import read_table
 
@@ -76,6 +76,22 @@ def keyed_price_features(spark: SparkSession, folder: str) -> DataFrame:
     return job.features()
 
 
+def calendar_rollup_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and sums behind the calendar charts, with all export lines delivered so far."""
+    use_utc(spark)
+    job = rollups.CalendarRollups(spark, folder)
+    job.run()
+    return job.sums()
+
+
+def hashtag_post_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The posts of every hashtag and minute, with all post messages delivered so far."""
+    use_utc(spark)
+    job = rollups.HashtagIndex(spark, folder)
+    job.run()
+    return job.minutes()
+
+
 def final_sentiment_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Mean live post scores of the 12-second windows that accept no more posts."""
     use_utc(spark)

@@ -24,7 +24,12 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
     Files that are added to the folder later arrive with the next trigger.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    return read_file_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
+
+
+def read_file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the rows of any stored table in the same way."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # As a glob, a path may be a file; a plain streaming path must be a folder.

@@ -21,6 +21,8 @@ EXPORT_CSV_SCHEMA = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
 )
 
+STORED_LINE_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), *EXPORT_CSV_SCHEMA])
+
 TYPED_BAR_COLUMNS = ("line_no", "symbol", "ts", *MEASURES)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -89,11 +89,14 @@ def _write_part(df: DataFrame, path: str, first: int, last: int, by_day: bool) -
     (df.write.partitionBy("day") if by_day else df.drop("day").write).parquet(target)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, day_of: str | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, day_of: str | None = None,
+                combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Add one micro-batch's rows to the table at ``path``, unless it holds that batch.
 
     With ``day_of``, rows are also partitioned by the day of that column, so
-    that later batches can read the days they need and no others.
+    that later batches can read the days they need and no others.  ``combine``
+    is applied to the rows of merged parts, with their ``batch_id``, for
+    example to add up partial sums.
     """
     spark, schema = df.sparkSession, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     present = parts(spark, path)
@@ -106,7 +109,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, day_of: str | None = No
         if len(newest) < FAN or len({p.level for p in newest}) > 1:
             break
         merged = _read(spark, path, newest, schema)
-        _write_part(merged.hint("rebalance", *["day"] * bool(day_of)), path, newest[0].first, newest[-1].last, day_of is not None)
+        merged = combine(merged) if combine else merged.hint("rebalance", *["day"] * bool(day_of))
+        _write_part(merged, path, newest[0].first, newest[-1].last, day_of is not None)
         _replaced.update({p.path: batch_id for p in newest})
     _remove_replaced(spark, path, batch_id)
 
