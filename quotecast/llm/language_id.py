@@ -9,7 +9,6 @@ fits two codewords about as well is flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +28,12 @@ RIDGE = 0.02
 # one language above.
 AMBIGUOUS = 0.3
 
-_LETTER = re.compile(r"[^\W\d_]")
 _SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
 def features(text: str) -> np.ndarray | None:
     """Hashed counts of the text's 1- to 3-byte strings, square-rooted and of length 1; None without letters."""
-    if not _LETTER.search(text):
+    if not any(map(str.isalpha, text)):
         return None
     b = np.frombuffer(b"  " + text.lower().encode("utf-8", "surrogatepass") + b" ", np.uint8).astype(np.uint32)
     one = b[2:] * _SPREAD[0]

@@ -248,6 +248,7 @@ def test_language_of_odd_texts(odd_docs):
     model = language_id.fit(odd_docs, lang="source")
     got = by_id(odd_docs.select("doc_id", language_id.identify("text", model).alias("l")).select("doc_id", "l.*"))
     assert {got[i]["lang"] for i in (3, 4, 5)} == {"und"} and got[7]["lang"] == "x"
+    assert {model.predict(t)[0] for t in ("½", "10 ²", "①", "_ 7", "")} == {"und"} and model.predict("é")[0] != "und"
     blank = language_id.fit(odd_docs.limit(0), lang="source")
     assert {r[0] for r in odd_docs.select(language_id.identify("text", blank)["lang"]).collect()} == {"und"}
 
