@@ -12,7 +12,6 @@ work folder (``spark.checkpoint.dir``), replacing earlier ones.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quotecast.operators.bars import hash_split
 from quotecast.operators.features import PRICE_INPUTS, SENTIMENT_INPUTS, price_feature_rows
+from quotecast.operators.forests import ForestSettings, forest_predictions, grow_forests
 from quotecast.plans import archive, history
 from quotecast.session import checkpointed, source_tag, work_path
 
@@ -39,8 +39,6 @@ DIRECTION_TREE = dict(maxDepth=7, impurity="gini", maxBins=32)
 SPLIT_SEED = 7
 # Equal spans of time that walk-forward tests cut the bars into.
 WALK_FORWARD_SPANS = 5
-# Concurrent forest fits when training one model per symbol.
-PER_SYMBOL_PARALLELISM = 8
 
 
 def price_pipeline() -> Pipeline:
@@ -170,47 +168,28 @@ def price_model_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, folds)
 
 
+def symbol_forests_path(spark: SparkSession, folder: str) -> str:
+    return work_path(spark, "models", "price_by_symbol", source_tag(folder))
+
+
 def per_symbol_price_models(spark: SparkSession, folder: str) -> DataFrame:
-    """One forest per symbol, fitted concurrently; hold-out R-squared per symbol.
+    """One forest per symbol, all grown together; hold-out R-squared per symbol.
 
-    Each symbol's forest is an ordinary distributed MLlib fit over that
-    symbol's rows; the fits run side by side from a thread pool.  Models are
-    saved under their symbol.
+    The forests are saved in one table with a partition per symbol.
     """
-    rows = split_price_rows(spark, folder).persist()
-    counts = rows.groupBy("symbol").agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "validation").alias("n_validation"))
-    trainable = [r["symbol"] for r in counts.where(F.col("n_train") > 0).select("symbol").collect()]
-    base = work_path(spark, "models", "price_by_symbol", source_tag(folder))
-
-    def fit(symbol: str) -> DataFrame:
-        mine = rows.where(F.col("symbol") == symbol)
-        model = price_pipeline().fit(mine.where(F.col("split") == "train"))
-        model.write().overwrite().save(f"{base}/{symbol}")
-        return model.transform(mine.where(F.col("split") == "validation")).select("symbol", "next_close", "prediction")
-
-    with ThreadPoolExecutor(max_workers=max(1, min(PER_SYMBOL_PARALLELISM, len(trainable)))) as pool:
-        scored = list(pool.map(fit, trainable))
-    stats_schema = "symbol string, sse double, sst double, n bigint"
-    if scored:
-        preds = scored[0]
-        for p in scored[1:]:
-            preds = preds.unionByName(p)
-        stats = preds.groupBy("symbol").agg(
-            F.sum((F.col("next_close") - F.col("prediction")) ** 2).alias("sse"),
-            (F.var_pop("next_close") * F.count("next_close")).alias("sst"),
-            F.count("next_close").alias("n"))
-        stats = spark.createDataFrame(stats.collect(), stats_schema)
-    else:
-        stats = spark.createDataFrame([], stats_schema)
-    out = counts.join(stats, "symbol", "left").select(
-        "symbol", F.col("n_train").cast("bigint"), F.col("n_validation").cast("bigint"),
-        F.when((F.col("n_train") > 0) & (F.col("n") >= 2) & (F.col("sst") > 0),
-               1 - F.col("sse") / F.col("sst")).alias("r2_next_close"))
-    out = spark.createDataFrame(out.collect(), out.schema)
-    rows.unpersist()
-    return out
+    rows = checkpointed(split_price_rows(spark, folder).select(
+        F.col("symbol").alias("key"), F.year("ts").alias("chunk"), F.col("line_no").alias("row_id"),
+        F.array(*PRICE_INPUTS).alias("features"), F.col("next_close").alias("label"), "split"))
+    settings = ForestSettings(PRICE_FOREST["numTrees"], PRICE_FOREST["maxDepth"], PRICE_FOREST["maxBins"], PRICE_FOREST["seed"])
+    forests = grow_forests(rows.where(F.col("split") == "train"), settings)
+    forests.withColumnRenamed("key", "symbol").write.mode("overwrite").partitionBy("symbol").parquet(symbol_forests_path(spark, folder))
+    scores = forest_predictions(rows.where(F.col("split") == "validation"), forests, settings).groupBy("key").agg(
+        F.sum((F.col("label") - F.col("prediction")) ** 2).alias("sse"), (F.var_pop("label") * F.count("label")).alias("sst"))
+    counts = rows.groupBy("key").agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                     F.count_if(F.col("split") == "validation").alias("n_validation"))
+    return counts.join(scores, "key", "left").select(
+        F.col("key").alias("symbol"), "n_train", "n_validation",
+        F.when(F.col("n_validation") >= 2, r_squared(F.col("sse"), F.col("sst"))).alias("r2_next_close"))
 
 
 # ------------------------------------------------------------ direction model
