@@ -62,7 +62,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that occur more than once."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     cut = suffix_dedup.without_repeats(docs)
-    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut may fall inside a character, of which nothing readable is left then.
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
