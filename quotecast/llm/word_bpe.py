@@ -16,7 +16,6 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +25,16 @@ from pyspark.sql import functions as F
 from quotecast.llm.common import WORD_REGEX, text_of
 
 # Texts repeat their words; each worker remembers this many of them.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
+REMEMBERED_PAIRS = 1 << 18
 REMEMBERED_LENGTH = 64
 # Rows that are worked on as Python objects at once.
 SLICE = 256
+# Letters without a rule of their own in composition or case, and marks that may end a word.
+PLAIN_LETTERS = "".join(c for c in map(chr, range(0x130)) if c.isalpha())
+END_MARKS = ".,;:!?"
+# Bytes that the vocabulary spells as other letters: white space, controls and the soft hyphen, in order.
+SPELLED_BYTES = {b: 0x100 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 # Added to the last letter of a word, which has tokens of its own.
 WORD_END = 0x1000
 
@@ -61,7 +66,7 @@ class Merges:
         for i in usable:
             self.suffixes.add_word(spelled[i], (i, len(spelled[i])))
         self.suffixes.make_automaton()
-        self.compatible = lru_cache(1 << 18)(lambda left, right: self._border_stays(left, right, len(self.rank)))
+        self.compatible: dict[int, bool] = {}  # by both tokens in one number
 
     def _border_stays(self, left: int, right: int, until: int) -> bool:
         """Whether no merge of a rank below ``until`` joins the end of ``left`` with the start of ``right``.
@@ -86,9 +91,18 @@ class Merges:
         """The ids of a word given in the vocabulary's letters."""
         letters = word[:-1] + chr(ord(word[-1]) + WORD_END)
         compatible = self.compatible
+        if len(compatible) > REMEMBERED_PAIRS:
+            compatible.clear()
         last: list[int | None] = [None] * len(letters)
         for at, (token, length) in self.suffixes.iter(letters):
-            if last[at] is None and (length > at or compatible(last[at - length], token)):
+            if last[at] is None:
+                if length <= at:
+                    pair = last[at - length] << 32 | token
+                    fits = compatible.get(pair)
+                    if fits is None:
+                        fits = compatible[pair] = self._border_stays(pair >> 32, token, len(self.rank))
+                    if not fits:
+                        continue
                 last[at] = token
         ids, at = [], len(letters) - 1
         while at >= 0:
@@ -97,6 +111,11 @@ class Merges:
         return ids[::-1]
 
 
+def _in_bytes(text: str) -> str:
+    """The text's UTF-8 bytes as the vocabulary spells them: those that print as themselves, others from U+0100 on."""
+    return text if text.isascii() else text.encode().decode("latin-1").translate(SPELLED_BYTES)
+
+
 class _Remembered(dict):
     """Results of ``encode`` by string, worked out when first asked for; starts anew when full."""
 
@@ -134,15 +153,17 @@ class WordBpe:
         names = re.compile(f"({'|'.join(map(re.escape, added))})") if added else re.compile("(?!)()")
         self.tokens = {i: t for t, i in (model["vocab"] | added).items()}
 
-        # Most stretches are a word of plain letters, which need no further look where the rules only lower their case.
-        plain = [word for word, _ in split(normal(ascii_letters))] == [ascii_letters.lower()]
+        # Most stretches are a word of plain letters and at most one mark.  Where the rules only lower the letters'
+        # case and set the mark apart, these need no further look at the rules.
+        plain = [word for word, _ in split(normal(PLAIN_LETTERS + END_MARKS))] == [*map(_in_bytes, (PLAIN_LETTERS.lower(), END_MARKS))]
 
         def of_word(word: str) -> bytes:
             return array("i", merges.encode(word)).tobytes()
 
         def of_stretch(stretch: str) -> bytes:
-            if plain and stretch.isascii() and stretch.isalpha():
-                return words[stretch.lower()]
+            word, mark = (stretch[:-1], stretch[-1]) if stretch[-1] in END_MARKS else (stretch, "")
+            if plain and word.isalpha() and max(word) <= PLAIN_LETTERS[-1]:
+                return words[_in_bytes(word.lower())] + (words[mark] if mark else b"")
             ids = []
             for part in names.split(stretch):
                 if part in added:
