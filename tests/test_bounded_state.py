@@ -58,16 +58,15 @@ def test_buckets_are_published_once_when_closed(spark, tmp_path, monkeypatch):
     path = posts.scored_table_path(spark, str(tmp_path))
     job = bounded.FinalBuckets(spark, str(tmp_path), late="1 minute")
     seen = []
-    for seconds in ([0, 5, 13, 100], [20, 101, 200], [3, 150, 400], [1000]):
+    # The post of second 55 is late but counts; that of second 3 comes after its window was closed.
+    for seconds in ([0, 5, 52, 100], [55, 101, 200], [3, 150, 400], [1000]):
         rows = [(s, START + dt.timedelta(seconds=s), *[float(s)] * 4) for s in seconds]
         spark.createDataFrame(rows, posts.SCORED_SCHEMA).coalesce(1).write.mode("append").parquet(path)
         job.run()
         seen.append({int((r.window_start - START).total_seconds()): (r.n_posts, r.compound) for r in job.buckets().collect()})
         assert job.buckets().count() == len(seen[-1])
-    # The post of second 20 is late but counts; that of second 3 comes after its window was closed.
-    final = {0: (2, 2.5), 96: (2, 100.5), 144: (1, 150.0), 192: (1, 200.0), 396: (1, 400.0)}
-    assert seen[-1] == final | {12: seen[-1][12]} and seen[0].items() <= seen[1].items() <= seen[2].items() <= seen[3].items()
-    assert seen[-1][12] in ((1, 13.0), (2, 16.5))
+    assert seen[-1] == {0: (2, 2.5), 48: (2, 53.5), 96: (2, 100.5), 144: (1, 150.0), 192: (1, 200.0), 396: (1, 400.0)}
+    assert seen[0].items() <= seen[1].items() <= seen[2].items() <= seen[3].items()
 
 
 def test_forecasts_are_settled_in_any_order(spark, sf001, tmp_path):
