@@ -10,7 +10,7 @@ from quotecast.session import checkpointed
 # A word is a run of anything but ASCII space, tab and line or page breaks.
 WORD_REGEX = r"[^\x20\x09-\x0D]+"
 
-# Rows of a key table that are broadcast at most; a larger one is joined by a shuffle.
+# Rows of a key table that are broadcast at most; a larger one is joined by a shuffle of short rows.
 BROADCAST_ROWS = 400_000
 
 
@@ -38,11 +38,7 @@ def stored(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
-def key_table(df: DataFrame, limit: int = BROADCAST_ROWS, weight: str | None = None) -> DataFrame:
-    """A stored table of short rows to join texts with: broadcast when its counted size allows.
-
-    ``weight`` names an array column whose elements count, where rows are not all short.
-    """
+def key_table(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored table of short rows, such as one per source, to join others with: broadcast when its counted size allows."""
     rows = stored(df)
-    size = rows.agg(F.sum(F.size(weight))).first()[0] if weight else rows.count()
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    return F.broadcast(rows) if rows.count() <= limit else rows

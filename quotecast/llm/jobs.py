@@ -32,7 +32,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, repeated payloads once, and list the records read back."""
     path = work_path(spark, "archives", uuid.uuid4().hex)
     warc.write_archive(read_table(spark, folder, "pages").select("page_id", "url", "html"), path)
-    records = warc.read_archive(spark, path)
+    # Only responses have payloads; the other records are read by their headers.
+    headers = ", ".join(c for c in warc.COLUMNS.split(", ") if not c.startswith("payload "))
+    responses = warc.read_archive(spark, path).where("record_type = 'response'")
+    revisits = warc.read_archive(spark, path, headers).where("record_type = 'revisit'")
+    records = responses.unionByName(revisits, allowMissingColumns=True)
 
     def number(c: str) -> Column:
         return F.regexp_extract(c, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("bigint")
@@ -94,7 +98,8 @@ def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None
     new to it are scanned; without one, all texts are.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = secret_scan.scan_secrets(docs, ledger or work_path(spark, "secret_ledger", uuid.uuid4().hex))
+    found = secret_scan.scan_secrets(docs, ledger or work_path(spark, "secret_ledger", uuid.uuid4().hex),
+                                     columns=["doc_id"])
     findings = F.col("findings")
 
     def count(kind: str) -> Column:

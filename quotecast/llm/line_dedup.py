@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.llm.common import key_table, text_of, whole_row
+from quotecast.llm.common import text_of, whole_row
 
 WINDOW_LINES = 3
 
@@ -36,20 +36,21 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     smallest position; within one document a later copy goes too.  Rows
     repeated with id and text are one document and get the same result.
     Null, empty and shorter texts come back unchanged; no row is dropped.
+    Documents are shuffled once, to meet what is removed from them.
 
     Columns: ``doc`` (the row as it came), ``kept_text``, ``n_lines``, ``n_removed``.
     """
-    lines = F.split(text_of(text), "\n")
-    rows = docs.select(whole_row(docs), F.struct(
-        F.col(doc_id).alias("id"), F.unhex(F.md5(text_of(text).cast("binary"))).alias("text")).alias("key"), lines.alias("lines"))
-    windows = (rows.select("key", F.explode(_windows(F.col("lines"), window_lines)).alias("w"))
+    key = F.struct(F.col(doc_id).alias("id"), F.unhex(F.md5(text_of(text).cast("binary"))).alias("text")).alias("key")
+    windows = (docs.select(key, F.split(text_of(text), "\n").alias("lines"))
+               .select("key", F.explode(_windows(F.col("lines"), window_lines)).alias("w"))
                .select("w.digest", F.struct("key", "w.at").alias("place")))
     first = (windows.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
              .where(F.col("first") != F.col("last")).select("digest", "first"))
     later = windows.join(first, "digest").where(F.col("place") > F.col("first"))
     covered = (later.groupBy("place.key").agg(F.collect_set("place.at").alias("starts"))
                .select(F.col("key").alias("of"), "starts"))
-    marked = rows.join(key_table(covered, weight="starts"), F.col("key").eqNullSafe(F.col("of")), "left")
+    marked = (docs.select(whole_row(docs), key).join(covered, F.col("key").eqNullSafe(F.col("of")), "left")
+              .select("doc", "starts", F.split(text_of(F.col(f"doc.`{text}`")), "\n").alias("lines")))
     gone = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + window_lines - 1))))
     left = F.array_except(F.sequence(F.lit(1), F.size("lines")), gone)
     kept = F.array_join(F.transform(left, lambda i: F.element_at("lines", i)), "\n")

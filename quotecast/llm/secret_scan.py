@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm.common import key_table, text_of, whole_row
+from quotecast.llm.common import text_of, whole_row
 
 # kind, pattern, whether letters match in either case, the group that must be long enough, and its least length.
 RULES = (
@@ -29,6 +29,8 @@ RULES = (
 BASE_KINDS = ("assign", "access", "hex")
 
 FINDINGS = "array<struct<kind:string,start:int,end:int>>"
+# Copies of one text can be a large part of all rows; their findings are joined in so many parts.
+COPY_PARTS = 16
 LEDGER = f"blob binary, findings {FINDINGS}, rule_version string"
 
 
@@ -66,27 +68,35 @@ def _ledger(spark: SparkSession, path: str, version: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER)
 
 
-def scan_secrets(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str = "text", rules=RULES) -> DataFrame:
+def scan_secrets(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str = "text", rules=RULES,
+                 columns: list[str] | None = None) -> DataFrame:
     """Every row with the secrets in its text; texts new to the ledger at ``ledger`` are scanned and added.
 
     Null and empty texts are one blob without findings.  Equal texts, repeated
     rows and earlier versions with other ids are scanned once.  The ledger is
     only ever appended to; an empty table adds nothing.
 
+    Texts are shuffled once, to pick one of each unseen blob.  The rows are
+    shuffled to meet their findings; ``columns`` names those that ``doc`` is
+    to hold (by default all), as leaving out the text saves shuffling it again.
+
     Columns: ``doc`` (the row as it came), ``blob``, ``findings``.
     """
     spark, version = docs.sparkSession, rule_version(rules)
     blob = F.unhex(F.sha2(text_of(text).cast("binary"), 256))
-    rows = docs.select(whole_row(docs), F.col(doc_id).alias("id"), blob.alias("blob"))
+    kept = docs.select(*[F.col(f"`{c}`") for c in columns or docs.columns])
+    rows = docs.select(whole_row(kept), F.col(doc_id).alias("id"), blob.alias("blob"))
     known = _ledger(spark, ledger, version).select("blob")
     # One row per unseen blob speaks for all that hold it.
     unseen = (rows.groupBy("blob").agg(F.min("id").alias("speaker"))
               .join(known, "blob", "left_anti").withColumnRenamed("blob", "new"))
-    texts = rows.join(key_table(unseen), (F.col("blob") == F.col("new")) & F.col("id").eqNullSafe(F.col("speaker")))
-    scanned = texts.select("blob", _findings(text_of(F.col(f"doc.`{text}`")), rules).alias("findings"))
+    texts = (docs.select(F.col(doc_id).alias("id"), blob.alias("blob"), text_of(text).alias("text"))
+             .join(unseen, (F.col("blob") == F.col("new")) & F.col("id").eqNullSafe(F.col("speaker"))))
+    scanned = texts.select("blob", _findings(F.col("text"), rules).alias("findings"))
     (scanned.dropDuplicates(["blob"]).withColumn("rule_version", F.lit(version))
      .write.mode("append").partitionBy("rule_version").parquet(ledger))
     found = _ledger(spark, ledger, version).dropDuplicates(["blob"]).where(F.size("findings") > 0)
-    hits = key_table(found.select(F.col("blob").alias("of"), "findings"), weight="findings")
-    return rows.join(hits, F.col("blob") == F.col("of"), "left").select(
+    hits = found.select(F.col("blob").alias("of"), "findings", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("of_part"))
+    parted = rows.withColumn("part", F.pmod(F.hash("id"), F.lit(COPY_PARTS)))
+    return parted.join(hits, (F.col("blob") == F.col("of")) & (F.col("part") == F.col("of_part")), "left").select(
         "doc", "blob", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))

@@ -314,7 +314,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_contexts: int =
         return pa.array(out, pa.list_(pa.binary()))
 
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
-    texts = (docs.join(key_table(compared, weight="cuts"), same).dropDuplicates(["doc_id", "text_hash"])
+    texts = (docs.join(compared, same).dropDuplicates(["doc_id", "text_hash"])
              .select("cuts", cut("text", "cuts").alias("texts"))
              .select(F.explode(F.arrays_zip("cuts", "texts")).alias("c"))
              .select(*[f"c.cuts.{c}" for c in ("anchor", "shard", "parts", "context", "count", "times")], F.col("c.texts").alias("text")))
@@ -368,6 +368,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                           ["kept", "n_removed", "n_spans"])
 
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
-    joined = rows.join(key_table(spans, weight="spans"), same, "left").select("doc", F.octet_length("text").cast("bigint").alias("n_bytes"),
-                                                              cut("text", "spans").alias("c"))
+    whole = text_of(F.col(f"doc.`{text}`"))
+    joined = rows.drop("text").join(spans, same, "left").select("doc", F.octet_length(whole).cast("bigint").alias("n_bytes"),
+                                                                cut(whole, "spans").alias("c"))
     return joined.select("doc", "c.kept", "n_bytes", "c.n_removed", "c.n_spans")

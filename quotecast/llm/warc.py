@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, In, InputPartition, StringStartsWith
 from pyspark.sql.types import StructType
 
-from quotecast.llm.common import key_table, text_of
+from quotecast.llm.common import text_of
 
 COLUMNS = ("record_id string, record_type string, target_uri string, date string, refers_to string, "
            "payload_digest string, payload_length bigint, content_length bigint, payload binary")
@@ -58,7 +58,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     html is an empty payload.  Repeated rows with the largest id are all
     responses; pages without an id revisit others but are never revisited,
     unless no page with that payload has an id.  An empty table gives an
-    archive without records.
+    archive without records.  Files are compressed with gzip.
     """
     rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), text_of(html).alias("html"))
     rows = rows.withColumn("bytes", F.octet_length("html"))
@@ -69,7 +69,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     revisits = (digests.join(first, "digest").where(~F.col("id").eqNullSafe(F.col("response")))
                 .select(F.col("id").alias("of"), F.col("digest").alias("of_digest"), "response").distinct())
     mine = F.col("id").eqNullSafe(F.col("of")) & (F.unhex(F.sha1(F.col("html").cast("binary"))) == F.col("of_digest"))
-    both = rows.join(key_table(revisits), mine, "left")
+    both = rows.join(revisits, mine, "left")
     revisit = F.col("response").isNotNull()
     body = F.when(revisit, F.lit(HTTP_HEAD)).otherwise(F.concat(F.lit(HTTP_HEAD), "html"))
     record = F.concat(
@@ -81,7 +81,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("html").cast("binary")))),
         _header("X-Payload-Length", F.col("bytes")), F.lit("Content-Type: application/http; msgtype=response\r\n"),
         _header("Content-Length", F.octet_length(body)), F.lit("\r\n"), body, F.lit("\r\n\r"))
-    both.select(record.alias("record")).write.option("lineSep", "\n").text(path)
+    both.select(record.alias("record")).write.option("lineSep", "\n").option("compression", "gzip").text(path)
 
 
 @dataclass

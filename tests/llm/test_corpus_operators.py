@@ -366,6 +366,24 @@ def test_ledger_scans_each_text_once(spark, tmp_path):
     assert spark.read.parquet(ledger).count() == 7
 
 
+def test_secrets_of_odd_rows(spark, odd_docs, tmp_path):
+    # A made-up credential, held by many rows and at the end of a long text.
+    secret = "token=abcdef123"
+    copies = spark.range(100, 400).selectExpr("id doc_id", f"'{secret}' text", "'x' source", "'s' size", "'k' kept")
+    long = spark.createDataFrame([(500, "word " * 100_000 + secret, None, None, None)], SCHEMA)
+    docs = odd_docs.unionByName(copies).unionByName(long)
+    got = secret_scan.scan_secrets(docs, f"file://{tmp_path}/ledger").select("doc.*", F.size("findings").alias("n")).collect()
+    assert Counter(tuple(r)[:5] for r in got) == Counter(map(tuple, docs.collect()))
+    assert {r["doc_id"] for r in got if r["n"]} == {*range(100, 400), 500}
+    slim = secret_scan.scan_secrets(docs, f"file://{tmp_path}/ledger", columns=["doc_id", "size"])
+    assert slim.select("doc.*").columns == ["doc_id", "size"] and slim.count() == len(got)
+    assert secret_scan.scan_secrets(docs.limit(0), f"file://{tmp_path}/none").count() == 0
+
+
+def test_repeated_lines_of_an_empty_table(odd_docs):
+    assert line_dedup.without_repeated_lines(odd_docs.limit(0)).count() == 0
+
+
 def expected_measures(text: str) -> tuple:
     words = WORD.findall(text)
     windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
