@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.llm import language_id, line_dedup, mixing, packing, simhash
-from quotecast.llm.common import key_table, stored, whole_row
+from quotecast.llm.common import stored, whole_row
 from quotecast.session import work_path
 from quotecast.tables import read_table
 
@@ -46,7 +46,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
              .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.count(F.lit(1)).alias("n")))
     rows = docs.select(whole_row(docs), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("hash"))
-    found = rows.join(key_table(stays), same)
+    found = rows.join(stays, same)
     repeated = found.where("n > 1").groupBy("own_id", "own_hash").agg(F.first("doc").alias("doc"))  # one document each
     return found.where("n = 1").select("doc.*").unionByName(repeated.select("doc.*"))
 
