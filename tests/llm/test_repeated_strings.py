@@ -57,7 +57,11 @@ def test_repeated_strings(spark, which, request):
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
     want = expected([(r[0], (r[1] or "").encode()) for r in rows], 400)
     assert sum(n for _, _, n, _, _ in want) > 0
-    assert Counter(map(tuple, jobs.repeated_strings(spark, folder).collect())) == want
+    got = jobs.repeated_strings(spark, folder).collect()
+    assert Counter(tuple(r)[:5] for r in got) == want
+    whole = [r for r in got if "\ufffd" not in r["text"]]  # no character was cut in half
+    assert len(whole) > len(got) / 2
+    assert all(hashlib.sha256(r["text"].encode()).hexdigest() == r["kept_sha256"] for r in whole)
 
 
 def test_lists_are_merged_by_binary_search():
