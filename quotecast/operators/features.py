@@ -35,12 +35,17 @@ PRICE_INPUTS = lag_names(PRICE_MEASURES, PRICE_DEPTH)
 SENTIMENT_INPUTS = lag_names(SCORE_COLUMNS, SENTIMENT_DEPTH)
 
 
-def complete_bars(bars: DataFrame) -> DataFrame:
-    """Bars with a symbol, all six measures and a defined vwap."""
+def measured_bars(bars: DataFrame) -> DataFrame:
+    """Bars with a symbol and all six measures; NaN, which export files can hold, counts as missing."""
     full = bars.where(F.col("symbol").isNotNull())
     for m in MEASURES:
-        full = full.where(F.col(m).isNotNull())
-    return with_vwap(full).where(F.col("vwap").isNotNull())
+        full = full.where(F.col(m).isNotNull() & ~F.isnan(m))
+    return full
+
+
+def complete_bars(bars: DataFrame) -> DataFrame:
+    """Bars with a symbol, all six measures and a defined vwap."""
+    return with_vwap(measured_bars(bars)).where(F.col("vwap").isNotNull())
 
 
 def price_feature_rows(bars: DataFrame, depth: int = PRICE_DEPTH, keys=("symbol",), next_ts: bool = False) -> DataFrame:
@@ -63,9 +68,7 @@ def price_feature_rows(bars: DataFrame, depth: int = PRICE_DEPTH, keys=("symbol"
 
 def direction_bars(bars: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
     """Bars with a symbol and all six measures in [start, end), with their up/not-up label."""
-    full = bars.where(F.col("symbol").isNotNull())
-    for m in MEASURES:
-        full = full.where(F.col(m).isNotNull())
+    full = measured_bars(bars)
     if start is not None:
         full = full.where(F.col("ts") >= F.lit(start).cast("timestamp"))
     if end is not None:

@@ -47,13 +47,18 @@ def flatten_quote_responses(spark: SparkSession, folder: str) -> DataFrame:
     return msg_ops.flatten_quotes(_table(spark, folder, "quote_responses"))
 
 
+def polled_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The bar-pair message of each usable quote response, as a broker record keyed by symbol."""
+    rows = msg_ops.poller_messages(_table(spark, folder, "quote_responses"))
+    return as_messages(rows, "response_id", "symbol", "fetched_at")
+
+
 def quote_poller_messages(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
     """Publish the bar-pair message of each usable quote response, keyed by symbol; return what was published.
 
     ``topic`` is the message table to append to, by default a new one.
     """
-    rows = msg_ops.poller_messages(_table(spark, folder, "quote_responses"))
-    sent = _published(spark, as_messages(rows, "response_id", "symbol", "fetched_at"), topic)
+    sent = _published(spark, polled_messages(spark, folder), topic)
     return sent.select(F.col("message_id").alias("response_id"), F.col("msg_key").alias("symbol"),
                        F.col("msg_time").alias("fetched_at"), "payload")
 

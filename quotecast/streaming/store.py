@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import NamedTuple
 
@@ -151,3 +152,15 @@ def run_available(query, timeout: float = MAX_WAIT) -> None:
         raise TimeoutError(f"the stream was still running after {timeout:.0f} s")
     if query.exception() is not None:
         raise query.exception()
+
+
+def catch_up(query, timeout: float = MAX_WAIT) -> None:
+    """Let a running query process all that has been published, then stop it; surface its failure or a wait too long."""
+    waiting = ThreadPoolExecutor(1)
+    try:
+        waiting.submit(query.processAllAvailable).result(timeout)
+    except TimeoutError:
+        raise TimeoutError(f"the stream had not caught up after {timeout:.0f} s") from None
+    finally:
+        query.stop()
+        waiting.shutdown(wait=False)

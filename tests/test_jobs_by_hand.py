@@ -187,3 +187,11 @@ def test_literal_forecast_waits_for_three_bars(spark, odd):
     got = live_bars.literal_forecasts(stored, LastClose).orderBy("batch_time").collect()
     assert [(r["batch_time"], r["ts"]) for r in got] == [w[:2] for w in want] and got
     assert [r["prediction"] for r in got] == pytest.approx([w[2] for w in want])
+
+
+def test_bars_without_a_number_are_incomplete(spark):
+    measures = ["open", "high", "low", "close", "volume_base", "volume_quote"]
+    rows = [("A", hour(i), *[float("nan") if k == i else 2.0 for k in range(6)]) for i in range(7)]
+    bars = spark.createDataFrame(rows, "symbol string, ts timestamp, " + ", ".join(f"{m} double" for m in measures))
+    assert [r["ts"] for r in features.complete_bars(bars).collect()] == [hour(6)]
+    assert [r["ts"] for r in features.direction_bars(bars, None, None).collect()] == [hour(6)]

@@ -53,3 +53,13 @@ def test_a_stuck_stream_ends_with_an_error(spark, tmp_path):
     with pytest.raises(TimeoutError):
         store.run_available(query, timeout=1)
     assert not query.isActive
+
+
+def test_messages_published_while_a_stream_runs(spark, tmp_path):
+    path = f"{tmp_path}/messages"
+    spark.range(5).write.parquet(path)
+    stream = spark.readStream.schema("id bigint").parquet(path).writeStream.trigger(processingTime="1 second")
+    query = (stream.format("parquet").option("checkpointLocation", f"{tmp_path}/checkpoint").start(f"{tmp_path}/out"))
+    spark.range(5, 9).write.mode("append").parquet(path)
+    store.catch_up(query)
+    assert not query.isActive and spark.read.parquet(f"{tmp_path}/out").count() == 9
