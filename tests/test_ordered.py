@@ -24,3 +24,9 @@ def test_sequence_and_offsets_match_plain_windows(spark):
                      F.lag("v", 2).over(w).alias("v_lag_2"), F.lead("v", 1).over(w).alias("v_lead_1"))
     g = sorted(got.select("id", "seq", "v_lag_1", "v_lag_2", "v_lead_1").collect())
     assert g == sorted(want.collect())
+
+
+def test_lags_and_leads_compute_their_rows_once(spark, capsys):
+    numbered = spark.range(1, 100, numPartitions=3).select(F.lit("A").alias("k"), F.col("id").alias("seq"), F.rand(1).alias("v"))
+    with_row_offsets(numbered, ["k"], "seq", ["v"], lags=2, leads=1, lead_columns=["v"], bucket_rows=7).explain()
+    assert capsys.readouterr().out.count("Range (") == 1
