quote_poller_messages: parse each quote response a few times, not 66

Symptom: Turning 80,000 quote responses into messages took 81.3 CPU seconds, almost all of it in the JVM.
Evidence: The optimized plan's filter parsed the JSON body again for every mention of a field, 66 times in all.
Fix: The tokens of both bars are read through one mention of the body; the filter counts the tokens that are numbers.
Effect: at 1 GB of input CPU 919 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 75 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4822 -> 550 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 325 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 999 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 88 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -157,10 +157,10 @@ def poller_messages(responses: DataFrame) -> DataFrame:
     Elements 0 and 1 of the returned list are taken by position and must both
     carry all seven numeric fields; anything else gives no message.
     """
-    bars = F.col("_j.Data.Data")
-    tokens = F.array(*_half(F.get(bars, 0)), *_half(F.get(bars, 1)))
-    ok = parsed_quotes(responses).withColumn("_tokens", tokens)
-    return ok.where(~F.exists("_tokens", lambda t: t.isNull())).select(
+    # Spark parses the body again for each mention of it in a condition, so both bars are read through one.
+    halves = F.transform(F.slice("_j.Data.Data", 1, 2), lambda bar: F.array(*_half(bar)))
+    ok = parsed_quotes(responses).withColumn("_tokens", F.flatten(halves))
+    return ok.where(F.size(F.array_compact("_tokens")) == 2 * len(HALF_FIELDS)).select(
         "response_id",
         F.concat(F.col("fsym"), F.col("tsym")).alias("symbol"),
         "fetched_at",

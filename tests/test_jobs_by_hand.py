@@ -67,6 +67,25 @@ def test_quote_fields_are_read_one_by_one(spark):
     assert tokens[0] == "60" and tokens[7] == "120" and [float(t) for t in tokens[1:7]] == [4, 1.5, 2, 10, 20.5, 3]
 
 
+def test_quote_messages_need_two_whole_bars(spark):
+    # Made-up responses, some damaged on purpose.
+    good = {"time": 60, "high": 4, "low": 1.5, "open": 2, "volumefrom": 1e-7, "volumeto": "2.50", "close": 3}
+    bodies = [quote_body(good, good), quote_body(good, good), quote_body(good, good, None), quote_body(None, good, good),
+              quote_body(good, None, good), quote_body(good, {}), quote_body(), quote_body(good, good | {"high": 1e999}),
+              quote_body(good, good, Data=None), quote_body(good, good, Data={"Data": None}), "", "null", None]
+    rows = [(i, None if i == 1 else "QZTA", "USD", DAY, b) for i, b in enumerate(bodies)]
+    responses = spark.createDataFrame(rows + rows[:1], "response_id bigint, fsym string, tsym string, fetched_at timestamp, body string")
+    sent = messages.poller_messages(responses)
+    bar = "60 4.0 1.5 2.0 1.0E-7 2.5 3.0"
+    assert sorted((r["response_id"], r["symbol"] or "", r["payload"]) for r in sent.collect()) == [
+        (i, s, f"{bar} {bar}") for i, s in ((0, "QZTAUSD"), (0, "QZTAUSD"), (1, ""), (2, "QZTAUSD"))]
+
+
+def test_quote_bodies_are_not_parsed_once_per_field(spark, sf001):
+    sent = messages.poller_messages(spark.read.parquet(f"{sf001}/quote_responses.parquet"))
+    assert sent._jdf.queryExecution().optimizedPlan().toString().count("from_json(") < len(messages.HALF_FIELDS)
+
+
 def test_post_fields_are_read_one_by_one(spark):
     # Made-up records, some damaged on purpose.
     post = {"id": 5, "text": "hi \U0001f600", "timestamp_ms": "1573690200999", "user": {"id": 7}, "lang": "en"}
