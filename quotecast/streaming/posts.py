complete_bucket_frames: write each day's bucket sums into few files

Symptom: The bucket job's files, and the CPU spent on writing and reading them, grew with shuffle partitions times days, not with the posts.
Evidence: The sums were cached, which kept all 200 partitions, and each wrote a file for every day: some 20,000 files for 100 days of posts (652,920). Spark's event log has 175 CPU seconds in tasks for this, 40 of them for decoding.
Fix: This job uses the sums once, so they are no longer cached, and Spark merges small partitions before the write. The signal job still caches them, as it reads them again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 532 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.78 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2891 -> 2118 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.66 GB, longest task 64 -> 55 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 754 -> 532 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.78 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -137,15 +137,7 @@ class LiveBuckets:
         self.partials_path = f"{self.root}/partials"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        part = partial_buckets(batch).persist()
-        try:
-            write_batch(part, self.partials_path, batch_id, day_of="window_start")
-            self.publish(part, batch_id)
-        finally:
-            part.unpersist()
-
-    def publish(self, partials: DataFrame, batch_id: int) -> None:
-        """What else a job makes of the windows a batch touched."""
+        write_batch(partial_buckets(batch), self.partials_path, batch_id, day_of="window_start")
 
     def run(self, trigger: str | None = None):
         """Score posts into the scored table, then bucket them; with no trigger, stop when caught up.
@@ -183,8 +175,13 @@ class LiveSignal(LiveBuckets):
         stored = read_batches(self.spark, self.partials_path, PARTIAL_SCHEMA, days).withColumn("minute", minute)
         return bucket_features(merge_buckets(stored.join(minutes, "minute", "left_semi")))
 
-    def publish(self, partials: DataFrame, batch_id: int) -> None:
-        write_batch(signals(self._model, self.features(partials)), self.signals_path, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        part = partial_buckets(batch).persist()  # the signals need the same windows again
+        try:
+            write_batch(part, self.partials_path, batch_id, day_of="window_start")
+            write_batch(signals(self._model, self.features(part)), self.signals_path, batch_id)
+        finally:
+            part.unpersist()
 
     def run(self, trigger: str | None = None):
         if self._model is None:

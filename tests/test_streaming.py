@@ -95,6 +95,24 @@ def test_signal_stream_equals_batch_buckets(spark, sf001, tmp_path):
     assert signals.select("window_end").distinct().count() == signals.count()
 
 
+def test_buckets_of_a_day_lie_in_one_file(spark, tmp_path):
+    job = live_posts.LiveBuckets(spark, str(tmp_path))
+    start = dt.datetime(2019, 11, 1)
+    times = [start + dt.timedelta(minutes=90 * i) for i in range(160)]  # ten days
+
+    def batch(times):
+        return spark.createDataFrame([(i, t, *([0.5] * 4)) for i, t in enumerate(times)], live_posts.SCORED_SCHEMA)
+
+    job.process(batch([*times, start, None]), 0)
+    files = [f for _, _, names in os.walk(job.partials_path) for f in names if f.endswith(".parquet")]
+    assert len(files) == 10
+    job.process(batch([]), 1)
+    job.process(batch([times[1]] * 2), 2)  # late, and delivered twice
+    job.process(batch([times[1]] * 2), 2)  # a replay adds nothing
+    rows = {r["window_start"]: (r["n_posts"], r["compound"]) for r in job.buckets().collect()}
+    assert rows == {t: ({start: 2, times[1]: 3}.get(t, 1), 0.5) for t in times}
+
+
 def test_live_jobs_outlive_batches_without_usable_messages(spark, sf001, tmp_path):
     work = str(tmp_path)
     _word_lists(sf001, work)
