complete_bucket_frames: parse each post three times instead of five

Symptom: Decoding and scoring took most of the bucket job's CPU: 29 JVM CPU seconds for 652,679 posts.
Evidence: The optimized plan's filter parsed the JSON payload again for each of its four mentions of a field, and the projection once more.
Fix: The filter mentions each field once: it asks whether the text is a string, and takes the time stamp's digits by one expression. All jobs that decode posts use it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 532 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.78 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2891 -> 2118 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.66 GB, longest task 64 -> 55 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 754 -> 532 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.78 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -19,6 +19,11 @@ def _field(path: str, kind: str = "variant") -> Column:
     return F.try_variant_get("_j", f"$.{path}", kind)
 
 
+def _has_text() -> Column:
+    """True when the field text is a string."""
+    return F.schema_of_variant(_field("text")) == "STRING"
+
+
 def parse_post_messages(messages: DataFrame) -> DataFrame:
     """Every record with its payload parsed once: ``_j`` when it is a JSON object, ``_text`` and ``_ms``.
 
@@ -26,9 +31,9 @@ def parse_post_messages(messages: DataFrame) -> DataFrame:
     timestamp_ms.  Fields are read one by one, so an odd one spoils no other.
     """
     parsed = messages.withColumn("_j", F.when(F.col("payload").rlike(r"^\s*\{"), F.try_parse_json("payload")))
-    ms = _field("timestamp_ms", "string")
-    return (parsed.withColumn("_text", F.when(F.schema_of_variant(_field("text")) == "STRING", _field("text", "string")))
-            .withColumn("_ms", F.when(ms.rlike(_INTEGER_REGEX), ms.try_cast("bigint"))))
+    integer = F.regexp_extract(_field("timestamp_ms", "string"), _INTEGER_REGEX, 0)
+    return (parsed.withColumn("_text", F.when(_has_text(), _field("text", "string")))
+            .withColumn("_ms", integer.try_cast("bigint")))
 
 
 def decode_post_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -38,7 +43,8 @@ def decode_post_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     ``post_rejects``); redelivered records give one row each.  ``keep`` names
     extra raw columns to carry along (for example the payload).
     """
-    parsed = parse_post_messages(messages).where(F.col("_text").isNotNull() & F.col("_ms").isNotNull())
+    # Spark parses the payload again for each mention of a field in a condition, so this one has only two.
+    parsed = parse_post_messages(messages).where(_has_text() & F.col("_ms").isNotNull())
     retweeted = _field("retweeted_status")
     return parsed.select(
         "message_id",

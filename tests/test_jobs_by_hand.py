@@ -101,6 +101,21 @@ def test_post_fields_are_read_one_by_one(spark):
         2: "missing_field", 4: "notice", 5: "notice", 6: "missing_field", 7: "unparsed", 8: "unparsed", 9: "unparsed", 10: "unparsed"}
 
 
+def test_post_times_are_whole_numbers(spark):
+    # Made-up records with odd times and texts.
+    times = ["-1500", "1573690200999", "9223372036854775808", "1.5", "+5", " 5", "5\n", "", None, True, 1e3, 12, {"a": 1}]
+    records = [{"text": "", "timestamp_ms": t} for t in times] + [{"text": t, "timestamp_ms": 1} for t in (None, True, ["a"], "null")]
+    raw = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)] * 2, "message_id bigint, payload string")
+    got = sorted((r["message_id"], r["text"], r["timestamp_ms"]) for r in posts.decode_post_messages(raw).collect())
+    assert got[::2] == got[1::2] == [(0, "", -1500), (1, "", 1573690200999), (10, "", 1000), (11, "", 12), (16, "null", 1)]
+    assert sorted({r["message_id"] for r in posts.post_rejects(raw).collect()}) == [2, 3, 4, 5, 6, 7, 8, 9, 12, 13, 14, 15]
+
+
+def test_posts_are_parsed_at_most_three_times(spark, sf001):
+    rows = posts.decode_post_messages(spark.read.parquet(f"{sf001}/post_messages.parquet"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") <= 3
+
+
 def test_words_keep_letters_of_any_script(spark):
     maps = load_word_maps(spark.createDataFrame([("ok", 1.2)], "token string, valence double"),
                           spark.createDataFrame([], "word string, kind string"))
